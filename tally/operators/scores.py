@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import materialize
+
 
 def log_ratio_scores(counts: DataFrame, group: str, word: str = "word", n: str = "n") -> DataFrame:
     """(group, word, n) -> group, word, n, score for each word occurring in the group.
 
-    The per-word total is a window partitioned by word (one row per group and word, so no hot
-    partition); group totals are a small aggregate joined back; the grand total and vocabulary size
-    are scalar subqueries, so nothing passes through the driver.
+    The counts are materialized once; the per-word total is a window partitioned by word (one row
+    per group and word, so no hot partition); group totals are a small aggregate joined back; the
+    grand total and vocabulary size are scalar subqueries over the materialized counts, so the raw
+    input is read once and nothing passes through the driver.
     """
+    counts = materialize(counts.select(group, word, n))
     per_word = Window.partitionBy(word)
     group_totals = counts.groupBy(group).agg(F.sum(n).alias("_group_words"))
     all_words = counts.agg(F.sum(n)).scalar()
@@ -35,14 +39,14 @@ def log_ratio_scores(counts: DataFrame, group: str, word: str = "word", n: str =
     return scored.select(group, word, n, score.alias("score"))
 
 
-def two_sided_scores(counts_a: DataFrame, counts_b: DataFrame, word: str = "word", n: str = "n") -> DataFrame:
-    """Words of two sides: a, b occurrences (0 when absent), score = ln((a+1)/(A+V)) - ln((b+1)/(B+V))
-    with A, B each side's total and V the distinct words of both."""
-    both = counts_a.select(word, F.col(n).alias("a")).join(
-        counts_b.select(word, F.col(n).alias("b")), word, "full_outer"
-    ).na.fill(0, ["a", "b"])
-    total_a = counts_a.agg(F.sum(n)).scalar()
-    total_b = counts_b.agg(F.sum(n)).scalar()
+def two_sided_scores(sides: DataFrame, word: str = "word") -> DataFrame:
+    """(word, a, b) occurrence counts of two sides -> word, a, b, score with
+    score = ln((a+1)/(A+V)) - ln((b+1)/(B+V)), A and B each side's total, V the number of words.
+
+    The counts are materialized once and the three totals are scalar subqueries over them."""
+    both = materialize(sides.select(word, "a", "b"))
+    total_a = both.agg(F.sum("a")).scalar()
+    total_b = both.agg(F.sum("b")).scalar()
     vocabulary = both.agg(F.count(F.lit(1))).scalar()
     score = F.ln((F.col("a") + 1) / (total_a + vocabulary)) - F.ln((F.col("b") + 1) / (total_b + vocabulary))
     return both.select(word, "a", "b", score.alias("score"))

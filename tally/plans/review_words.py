@@ -128,10 +128,13 @@ def five_vs_one_star_words(spark: SparkSession, folder: str, k: int = 25) -> Dat
     """Words that most separate five-star from one-star reviews by smoothed log ratio of rates:
     side '5' has the k highest scores, side '1' the k lowest."""
     master = load_master(spark, folder).filter(F.col("stars").isin(1, 5))
-    counts = word_counts(master, ["stars"], review_words(), read_table(spark, folder, STOP_WORDS))
-    five = counts.filter(F.col("stars") == 5).select("word", "n")
-    one = counts.filter(F.col("stars") == 1).select("word", "n")
-    scored = two_sided_scores(five, one).withColumn("_all", F.lit(1))
+    tokens = drop_stop_words(
+        explode_words(master, ["stars"], review_words()), read_table(spark, folder, STOP_WORDS)
+    )
+    sides = tokens.groupBy("word").agg(
+        F.count_if(F.col("stars") == 5).alias("a"), F.count_if(F.col("stars") == 1).alias("b")
+    )
+    scored = two_sided_scores(sides).withColumn("_all", F.lit(1))
     high = top_k(scored, ["_all"], [F.col("score").desc(), F.col("word").asc()], k).withColumn("side", F.lit("5"))
     low = top_k(scored, ["_all"], [F.col("score").asc(), F.col("word").asc()], k).withColumn("side", F.lit("1"))
     return high.unionByName(low).select("side", "word", "score", "rank")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from measured sizes,
 # coalesces small shuffle partitions and splits skewed join partitions.
@@ -62,3 +62,16 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under the shared root."""
     return f"{shared_root(spark)}/tally/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where several aggregates are derived from one intermediate result: each then reads the
+    (much smaller) checkpointed table instead of recomputing it from the raw input, and the cut
+    lineage means a lost executor recomputes from the checkpoint, not from the start.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
