@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.text import words
+from tally.operators import bayes
 from tally.operators.counting import drop_stop_words, explode_words, word_counts
 from tally.operators.scores import two_sided_scores
 from tally.operators.topk import nest_ranked, top_k
 from tally.plans.place_reviews import complete, load_master
-from tally.session import run_folder
+from tally.session import materialize, run_folder
 from tally.sources.sinks import write_json_lines
 from tally.sources.tables import PLACE_REVIEWS, STOP_WORDS, read_table
 
@@ -138,3 +139,31 @@ def five_vs_one_star_words(spark: SparkSession, folder: str, k: int = 25) -> Dat
     high = top_k(scored, ["_all"], [F.col("score").desc(), F.col("word").asc()], k).withColumn("side", F.lit("5"))
     low = top_k(scored, ["_all"], [F.col("score").asc(), F.col("word").asc()], k).withColumn("side", F.lit("1"))
     return high.unionByName(low).select("side", "word", "score", "rank")
+
+
+def _training_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return complete(read_table(spark, folder, PLACE_REVIEWS))
+
+
+def naive_bayes_star_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Multinomial naive Bayes model of review stars from the non-stop words of complete reviews."""
+    reviews = _training_reviews(spark, folder).select("stars", "text")
+    return bayes.fit(reviews, "stars", review_words(), read_table(spark, folder, STOP_WORDS))
+
+
+def predict_review_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Each complete review's stars predicted by the model trained on all complete reviews.
+
+    Rows get an id and are materialized once, so repeated reviews stay separate rows and the ids
+    survive a recomputation.
+    """
+    stop = read_table(spark, folder, STOP_WORDS)
+    reviews = materialize(
+        _training_reviews(spark, folder).select("review_id", "stars", "text").withColumn("_doc", F.monotonically_increasing_id())
+    )
+    model = bayes.fit(reviews, "stars", review_words(), stop)
+    priors = bayes.label_counts(reviews, "stars").select(
+        "stars", F.ln(F.col("n_docs") / reviews.agg(F.count(F.lit(1))).scalar()).alias("log_prior")
+    )
+    predicted = bayes.predict(reviews, model, priors, "_doc", "stars", review_words(), stop)
+    return reviews.join(predicted, "_doc").select("review_id", "stars", "predicted")
