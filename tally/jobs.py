@@ -66,6 +66,7 @@ BATCH_JOBS: dict[str, Job] = {
     "approx_distinct_words_by_sector": rw.approx_distinct_words_by_sector,
     "approx_top_words_by_sector": rw.approx_top_words_by_sector,
     "five_vs_one_star_words": rw.five_vs_one_star_words,
+    "top_words_concat_compat": rw.top_words_concat_compat,
     "naive_bayes_star_model": rw.naive_bayes_star_model,
     "predict_review_stars": rw.predict_review_stars,
     # bike trips

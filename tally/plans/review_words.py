@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import words
+from tally.functions.text import strip_punctuation, words
 from tally.operators import bayes
 from tally.operators.counting import drop_stop_words, explode_words, word_counts
+from tally.operators.joined_text_tokens import joined_text_token_counts
 from tally.operators.scores import two_sided_scores
 from tally.operators.topk import nest_ranked, top_k
 from tally.plans.place_reviews import complete, load_master
@@ -167,3 +168,20 @@ def predict_review_stars(spark: SparkSession, folder: str) -> DataFrame:
     )
     predicted = bayes.predict(reviews, model, priors, "_doc", "stars", review_words(), stop)
     return reviews.join(predicted, "_doc").select("review_id", "stars", "predicted")
+
+
+def top_words_concat_compat(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """Top words per sector and stars with the word-distribution job's literal tokens: each group's
+    cleaned texts joined with ',' in review_id order, lower-cased, stripped, split at single spaces.
+
+    Tokens such as 'good,the' (one review's last word fused with the next one's first) and the
+    empty string count as words. The joined text is never built; see
+    ``operators.joined_text_tokens``.
+    """
+    master = load_master(spark, folder).select(
+        "sector", "stars", "review_id", F.lower(strip_punctuation("text")).alias("_t")
+    )
+    counts = joined_text_token_counts(master, ["sector", "stars"], ["review_id", "_t"], "_t")
+    kept = drop_stop_words(counts, read_table(spark, folder, STOP_WORDS))
+    ranked = top_k(kept, ["sector", "stars"], [F.col("n").desc(), F.col("word").asc()], k)
+    return ranked.select("sector", "stars", "word", "n", "rank")
