@@ -11,6 +11,8 @@ no per-label pass over the data.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,60 +20,67 @@ from tally.operators.counting import drop_stop_words, explode_words, word_counts
 from tally.session import materialize
 
 
+class Model(NamedTuple):
+    likelihoods: DataFrame  # label, word, log_prior, log_likelihood
+    priors: DataFrame  # label, log_prior
+
+
 def label_counts(docs: DataFrame, label: str) -> DataFrame:
     """label, n_docs."""
     return docs.groupBy(label).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def fit(docs: DataFrame, label: str, tokens: Column, stop_words: DataFrame | None = None) -> DataFrame:
-    """(documents with a label) -> label, word, log_prior, log_likelihood."""
-    counts = materialize(word_counts(docs, [label], tokens, stop_words))
+def fit_counts(counts: DataFrame, doc_counts: DataFrame, label: str) -> Model:
+    """Fit from word counts (label, word, n) and document counts (label, n_docs)."""
+    counts = materialize(counts.select(label, "word", "n"))
     words_per_label = counts.groupBy(label).agg(F.sum("n").alias("n_words"))
-    stats = materialize(
-        label_counts(docs, label).join(words_per_label, label, "left").na.fill(0, ["n_words"])
-    )
+    stats = materialize(doc_counts.join(words_per_label, label, "left").na.fill(0, ["n_words"]))
     all_docs = stats.agg(F.sum("n_docs")).scalar()
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     labels = stats.agg(F.collect_list(F.struct(F.col(label).alias("c"), "n_docs", "n_words"))).scalar()
     per_word = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct(label, "n"))).alias("_n"))
     expanded = per_word.select("word", "_n", F.explode(labels).alias("_l"))
     occurrences = F.coalesce(F.element_at(F.col("_n"), F.col("_l.c")), F.lit(0))
-    return expanded.select(
+    likelihoods = expanded.select(
         F.col("_l.c").alias(label),
         "word",
         F.ln(F.col("_l.n_docs") / all_docs).alias("log_prior"),
         F.ln((occurrences + 1) / (F.col("_l.n_words") + vocabulary)).alias("log_likelihood"),
     )
+    priors = stats.select(label, F.ln(F.col("n_docs") / all_docs).alias("log_prior"))
+    return Model(likelihoods, priors)
 
 
-def predict(
-    docs: DataFrame,
-    model: DataFrame,
-    priors: DataFrame,
-    doc_id: str,
-    label: str,
-    tokens: Column,
-    stop_words: DataFrame | None = None,
-) -> DataFrame:
-    """doc_id, predicted: the label maximizing log_prior plus the summed log-likelihoods of the
-    document's word occurrences; ties to the smaller label. A document without model words gets the
-    label with the largest prior.
+def fit(docs: DataFrame, label: str, tokens: Column, stop_words: DataFrame | None = None) -> Model:
+    """Fit from labelled documents (one row each, repeats counted)."""
+    return fit_counts(word_counts(docs, [label], tokens, stop_words), label_counts(docs, label), label)
 
-    ``priors`` is (label, log_prior). Word occurrences are first counted per document, so the join
-    with the model carries one row per document and distinct word.
-    """
-    exploded = explode_words(docs, [doc_id], tokens)
+
+def doc_word_counts(docs: DataFrame, doc_id: str, label: str, tokens: Column, stop_words: DataFrame | None = None) -> DataFrame:
+    """doc_id, label, word, m: occurrences of each word in each document."""
+    exploded = explode_words(docs, [doc_id, label], tokens)
     if stop_words is not None:
         exploded = drop_stop_words(exploded, stop_words)
-    per_doc = exploded.groupBy(doc_id, "word").agg(F.count(F.lit(1)).alias("_m"))
+    return exploded.groupBy(doc_id, label, "word").agg(F.count(F.lit(1)).alias("m"))
+
+
+def predict_counts(doc_ids: DataFrame, per_doc: DataFrame, model: Model, doc_id: str, label: str) -> DataFrame:
+    """doc_id, predicted: the label maximizing log_prior plus the summed log-likelihoods of the
+    document's word occurrences (``per_doc``: doc_id, word, m); ties to the smaller label. A
+    document without model words gets the label with the largest prior.
+
+    The join with the model carries one row per document and distinct word.
+    """
+    likelihoods = model.likelihoods.select(label, "word", "log_likelihood")
     scores = (
-        per_doc.join(model.select(label, "word", "log_likelihood"), "word")
+        per_doc.select(doc_id, "word", "m")
+        .join(likelihoods, "word")
         .groupBy(doc_id, label)
-        .agg(F.sum(F.col("_m") * F.col("log_likelihood")).alias("_s"))
-        .join(priors, label)
+        .agg(F.sum(F.col("m") * F.col("log_likelihood")).alias("_s"))
+        .join(model.priors, label)
         .select(doc_id, label, (F.col("_s") + F.col("log_prior")).alias("_score"))
     )
     best = scores.groupBy(doc_id).agg(F.max(F.struct("_score", (-F.col(label)).alias("_neg"))).alias("_b"))
-    fallback = priors.agg(F.max(F.struct("log_prior", (-F.col(label)).alias("_neg")))).scalar()
-    all_docs = docs.select(doc_id).join(best, doc_id, "left")
-    return all_docs.select(doc_id, (-F.coalesce(F.col("_b._neg"), fallback["_neg"])).alias("predicted"))
+    fallback = model.priors.agg(F.max(F.struct("log_prior", (-F.col(label)).alias("_neg")))).scalar()
+    joined = doc_ids.select(doc_id).join(best, doc_id, "left")
+    return joined.select(doc_id, (-F.coalesce(F.col("_b._neg"), fallback["_neg"])).alias("predicted"))

@@ -121,8 +121,10 @@ def master_table(reviews: DataFrame, places: DataFrame) -> DataFrame:
     return derived_columns(master_rows(reviews, places))
 
 
-def load_master(spark: SparkSession, folder: str) -> DataFrame:
-    return master_rows(read_table(spark, folder, PLACE_REVIEWS), read_table(spark, folder, PLACES))
+def load_master(spark: SparkSession, folder: str, spread_rows: bool = False) -> DataFrame:
+    """Master rows from the tables in ``folder``; ``spread_rows`` before per-row text work."""
+    reviews = read_table(spark, folder, PLACE_REVIEWS, spread_rows=spread_rows)
+    return master_rows(reviews, read_table(spark, folder, PLACES))
 
 
 def map_categories(places: DataFrame, category_sectors: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def place_columns_renamed(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_derived_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned text, literal word list, length, year and month per complete review."""
-    derived = derived_columns(complete(read_table(spark, folder, PLACE_REVIEWS)))
+    derived = derived_columns(complete(read_table(spark, folder, PLACE_REVIEWS, spread_rows=True)))
     return derived.select("review_id", "text_cleaned", "review_words", "review_length", "year", "month")
 
 
@@ -252,7 +254,7 @@ def place_review_count_check(spark: SparkSession, folder: str) -> DataFrame:
 def review_business_master(spark: SparkSession, folder: str) -> DataFrame:
     """The master table behind every place-review analysis, written as parquet under the shared
     folder and returned from there (which also cuts the lineage for later use)."""
-    master = master_table(read_table(spark, folder, PLACE_REVIEWS), read_table(spark, folder, PLACES))
+    master = master_table(read_table(spark, folder, PLACE_REVIEWS, spread_rows=True), read_table(spark, folder, PLACES))
     out = run_folder(spark, "review_business_master")
     master.write.mode("error").parquet(out)
     return spark.read.parquet(out)

@@ -22,7 +22,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PRODUCT_REVIEW_LINES)
+    return read_table(spark, folder, PRODUCT_REVIEW_LINES, spread_rows=True)
 
 
 # --- transforms -------------------------------------------------------------------------------

@@ -39,7 +39,7 @@ def ranked_words(master: DataFrame, stop_words: DataFrame, keys: Sequence[str],
 
 
 def _ranked_job(spark: SparkSession, folder: str, keys: Sequence[str], k: int) -> DataFrame:
-    return ranked_words(load_master(spark, folder), read_table(spark, folder, STOP_WORDS), keys, k)
+    return ranked_words(load_master(spark, folder, spread_rows=True), read_table(spark, folder, STOP_WORDS), keys, k)
 
 
 def top_words_by_city(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
@@ -94,13 +94,13 @@ def top_words_preview(spark: SparkSession, folder: str, k: int = TOP_K, groups:
 def word_count_map_by_sector(spark: SparkSession, folder: str) -> DataFrame:
     """The full word-to-count map of non-stop words per sector. The map holds one entry per
     distinct word of the sector, so its size follows the vocabulary, not the row count."""
-    counts = word_counts(load_master(spark, folder), ["sector"], review_words(), read_table(spark, folder, STOP_WORDS))
+    counts = word_counts(load_master(spark, folder, spread_rows=True), ["sector"], review_words(), read_table(spark, folder, STOP_WORDS))
     return counts.groupBy("sector").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("counts"))
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word occurrence of each complete review with its 1-based position."""
-    reviews = complete(read_table(spark, folder, PLACE_REVIEWS))
+    reviews = complete(read_table(spark, folder, PLACE_REVIEWS, spread_rows=True))
     return reviews.select("review_id", F.posexplode(review_words()).alias("pos", "word")).select(
         "review_id", (F.col("pos") + 1).cast("int").alias("pos"), "word"
     )
@@ -108,7 +108,7 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_words_by_sector(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated vocabulary size of non-stop words per sector from a HyperLogLog++ sketch."""
-    master = load_master(spark, folder)
+    master = load_master(spark, folder, spread_rows=True)
     tokens = drop_stop_words(explode_words(master, ["sector"], review_words()), read_table(spark, folder, STOP_WORDS))
     return tokens.groupBy("sector").agg(F.approx_count_distinct("word", rsd).alias("n_words"))
 
@@ -121,7 +121,7 @@ def approx_top_words_by_sector(spark: SparkSession, folder: str, k: int = TOP_K,
     word and the top-k is cut per task before the final shuffle. That makes the exact count as
     cheap as a sketch here, and ``est`` is exact (error 0, inside any allowed bound).
     """
-    counts = word_counts(load_master(spark, folder), ["sector"], review_words(), read_table(spark, folder, STOP_WORDS))
+    counts = word_counts(load_master(spark, folder, spread_rows=True), ["sector"], review_words(), read_table(spark, folder, STOP_WORDS))
     ranked = top_k(counts, ["sector"], [F.col("n").desc(), F.col("word").asc()], k)
     return ranked.select("sector", "word", F.col("n").alias("est"), "rank")
 
@@ -129,7 +129,7 @@ def approx_top_words_by_sector(spark: SparkSession, folder: str, k: int = TOP_K,
 def five_vs_one_star_words(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
     """Words that most separate five-star from one-star reviews by smoothed log ratio of rates:
     side '5' has the k highest scores, side '1' the k lowest."""
-    master = load_master(spark, folder).filter(F.col("stars").isin(1, 5))
+    master = load_master(spark, folder, spread_rows=True).filter(F.col("stars").isin(1, 5))
     tokens = drop_stop_words(
         explode_words(master, ["stars"], review_words()), read_table(spark, folder, STOP_WORDS)
     )
@@ -143,30 +143,30 @@ def five_vs_one_star_words(spark: SparkSession, folder: str, k: int = 25) -> Dat
 
 
 def _training_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return complete(read_table(spark, folder, PLACE_REVIEWS))
+    return complete(read_table(spark, folder, PLACE_REVIEWS, spread_rows=True))
 
 
 def naive_bayes_star_model(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes model of review stars from the non-stop words of complete reviews."""
     reviews = _training_reviews(spark, folder).select("stars", "text")
-    return bayes.fit(reviews, "stars", review_words(), read_table(spark, folder, STOP_WORDS))
+    return bayes.fit(reviews, "stars", review_words(), read_table(spark, folder, STOP_WORDS)).likelihoods
 
 
 def predict_review_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete review's stars predicted by the model trained on all complete reviews.
 
     Rows get an id and are materialized once, so repeated reviews stay separate rows and the ids
-    survive a recomputation.
+    survive a recomputation. Words are counted per review once; the model is fitted from those
+    counts and applied to them.
     """
     stop = read_table(spark, folder, STOP_WORDS)
     reviews = materialize(
         _training_reviews(spark, folder).select("review_id", "stars", "text").withColumn("_doc", F.monotonically_increasing_id())
     )
-    model = bayes.fit(reviews, "stars", review_words(), stop)
-    priors = bayes.label_counts(reviews, "stars").select(
-        "stars", F.ln(F.col("n_docs") / reviews.agg(F.count(F.lit(1))).scalar()).alias("log_prior")
-    )
-    predicted = bayes.predict(reviews, model, priors, "_doc", "stars", review_words(), stop)
+    per_doc = materialize(bayes.doc_word_counts(reviews, "_doc", "stars", review_words(), stop))
+    counts = per_doc.groupBy("stars", "word").agg(F.sum("m").alias("n"))
+    model = bayes.fit_counts(counts, bayes.label_counts(reviews, "stars"), "stars")
+    predicted = bayes.predict_counts(reviews, per_doc, model, "_doc", "stars")
     return reviews.join(predicted, "_doc").select("review_id", "stars", "predicted")
 
 
