@@ -82,6 +82,7 @@ BATCH_JOBS: dict[str, Job] = {
     "split_start_times": tr.split_start_times,
     "first_ride_per_day": tr.first_ride_per_day,
     "first_ride_per_day_by_station": tr.first_ride_per_day_by_station,
+    "trips_per_day": tr.trips_per_day,
 }
 
 # Jobs whose rows come back in a defined order.

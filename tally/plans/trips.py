@@ -148,3 +148,9 @@ def first_ride_per_day_by_station(spark: SparkSession, folder: str) -> DataFrame
     return first_rides(trips, ("day", "start_station_id")).select(
         "day", "start_station_id", "first_time", "first_seq", "birth_year"
     )
+
+
+def trips_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per start day (text before the first space), late rows counted toward their own day."""
+    days = _trips(spark, folder).select(start_day().alias("day"))
+    return days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
