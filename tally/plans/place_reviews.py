@@ -58,9 +58,18 @@ PLACE_COLUMNS = (
 # --- transforms -------------------------------------------------------------------------------
 
 
+def is_complete() -> Column:
+    """True when none of the nine review columns is NULL."""
+    condition = F.lit(True)
+    for c in REVIEW_COLUMNS:
+        condition = condition & F.col(c).isNotNull()
+    return condition
+
+
 def complete(reviews: DataFrame) -> DataFrame:
-    """Reviews with none of the nine review columns NULL."""
-    return reviews.select(*REVIEW_COLUMNS).na.drop(how="any", subset=list(REVIEW_COLUMNS))
+    """Reviews with none of the nine review columns NULL. Written as a conjunction of NOT NULL
+    tests so every test reaches the parquet scan as a pushed filter."""
+    return reviews.select(*REVIEW_COLUMNS).filter(is_complete())
 
 
 def rename_place_columns(places: DataFrame) -> DataFrame:
@@ -233,11 +242,8 @@ def place_review_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each place's published review count against the review rows naming it."""
     places = read_table(spark, folder, PLACES).groupBy("business_id").agg(F.max("review_count").alias("review_count"))
     reviews = read_table(spark, folder, PLACE_REVIEWS)
-    is_complete = F.lit(True)
-    for c in REVIEW_COLUMNS:
-        is_complete = is_complete & F.col(c).isNotNull()
     counts = reviews.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_review_rows"), F.count_if(is_complete).alias("n_complete")
+        F.count(F.lit(1)).alias("n_review_rows"), F.count_if(is_complete()).alias("n_complete")
     )
     joined = places.join(counts, "business_id", "left")
     return joined.select(
