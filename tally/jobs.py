@@ -83,6 +83,10 @@ BATCH_JOBS: dict[str, Job] = {
     "first_ride_per_day": tr.first_ride_per_day,
     "first_ride_per_day_by_station": tr.first_ride_per_day_by_station,
     "trips_per_day": tr.trips_per_day,
+    "trips_by_start_hour": tr.trips_by_start_hour,
+    "trip_duration_quantiles_by_usertype": tr.trip_duration_quantiles_by_usertype,
+    "review_votes_by_stars": pr.review_votes_by_stars,
+    "reviewer_activity_histogram": pr.reviewer_activity_histogram,
 }
 
 # Jobs whose rows come back in a defined order.

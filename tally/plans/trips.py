@@ -154,3 +154,23 @@ def trips_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per start day (text before the first space), late rows counted toward their own day."""
     days = _trips(spark, folder).select(start_day().alias("day"))
     return days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+
+
+def trips_by_start_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per hour of day (the first two characters of the start time of day, as written, no
+    time-zone conversion) and user type; NULL hour when the time text has no two-digit hour."""
+    parts = with_start_parts(_trips(spark, folder))
+    hour = F.when(F.col("time").rlike("^[0-9]{2}"), F.substr("time", F.lit(1), F.lit(2)).cast("int"))
+    return parts.groupBy(hour.alias("hour"), "usertype").agg(F.count(F.lit(1)).alias("n"))
+
+
+def trip_duration_quantiles_by_usertype(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate duration quartiles and 99th percentile per user type from mergeable quantile
+    summaries (rank error about 1/accuracy); each value is a duration that occurs."""
+    qs = F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75, 0.99)])
+    summary = _trips(spark, folder).groupBy("usertype").agg(
+        F.percentile_approx("tripduration", qs, accuracy).alias("values")
+    )
+    return summary.select("usertype", F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias("tripduration")))).select(
+        "usertype", F.col("q").cast("double").alias("q"), F.col("tripduration").cast("int").alias("tripduration")
+    )
