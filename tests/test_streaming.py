@@ -51,7 +51,9 @@ def release(paths):
 
 
 @pytest.mark.parametrize("name", sorted(TWINS))
-def test_stream_equals_batch_after_restart(spark, sf001, name):
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_stream_equals_batch_after_restart(spark, request, folder_name, name):
+    sf001 = request.getfixturevalue(folder_name)
     table, twin = TWINS[name]
     scratch = tempfile.mkdtemp(prefix="tally-stream-")
     tables = os.path.join(scratch, "tables")
