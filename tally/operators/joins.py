@@ -1,0 +1,15 @@
+"""Joins against a lookup side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Largest lookup side (rows) copied to every task. Place and category rows projected for a join are
+# a few dozen bytes, so this bounds a broadcast to well under a hundred megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows. Counts at most max_rows + 1 rows, so the
+    check stays cheap however large the table is."""
+    return df.limit(max_rows + 1).count() <= max_rows

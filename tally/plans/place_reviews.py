@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import split_single_space, strip_punctuation, strip_whitespace
+from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from tally.operators.topk import top_k
 from tally.session import run_folder
 from tally.sources.sinks import write_partitioned_csv
@@ -114,9 +115,16 @@ def derived_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def join_places(reviews: DataFrame, places: DataFrame) -> DataFrame:
-    """Inner join of reviews with renamed place columns on business_id."""
+def join_places(reviews: DataFrame, places: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Inner join of reviews with renamed place columns on business_id.
+
+    The places side is broadcast only when its row count is proven under ``broadcast_max_rows``;
+    beyond that the join is shuffled and adaptive execution splits the partition of a place that
+    holds a large share of the reviews.
+    """
     renamed = rename_place_columns(places)
+    if fits_broadcast(places, broadcast_max_rows):
+        renamed = F.broadcast(renamed)
     return reviews.join(renamed, reviews["business_id"] == renamed["bus_business_id"], "inner")
 
 

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import strip_punctuation, words
 from tally.operators import bayes
-from tally.operators.counting import drop_stop_words, explode_words, word_counts
+from tally.operators.counting import drop_stop_words, word_counts
+from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from tally.operators.joined_text_tokens import joined_text_token_counts
 from tally.operators.scores import two_sided_scores
 from tally.operators.topk import nest_ranked, top_k
 from tally.plans.place_reviews import complete, load_master
 from tally.session import materialize, run_folder
 from tally.sources.sinks import write_json_lines
-from tally.sources.tables import PLACE_REVIEWS, STOP_WORDS, read_table
+from tally.sources.tables import PLACE_REVIEWS, PLACES, STOP_WORDS, read_table
 
 TOP_K = 50
 
@@ -31,15 +32,55 @@ def review_words(col: str = "text"):
     return words(col, lower=True)
 
 
-def ranked_words(master: DataFrame, stop_words: DataFrame, keys: Sequence[str], k: int = TOP_K) -> DataFrame:
-    """*keys, word, n, rank: the k most frequent non-stop words per group."""
-    counts = word_counts(master, keys, review_words(), stop_words)
+def grouped_word_counts(
+    reviews: DataFrame,
+    places: DataFrame,
+    stop_words: DataFrame,
+    place_keys: Sequence[str],
+    review_keys: Sequence[str] = (),
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """*place_keys, *review_keys, word, n over master rows (complete reviews paired with every
+    place row of the same id).
+
+    When the places table is proven small (a bounded row count), it is broadcast and joined to
+    the reviews before tokenizing, and one aggregation follows. Otherwise words are counted per
+    place first and only those counts are shuffled to the join: one row per place and word instead
+    of every review text, with a place holding a large share of the reviews combined map-side.
+    Either way each place row a review pairs with adds the review's counts once.
+    """
+    attributes = places.select(F.col("business_id").alias("_place"), *place_keys)
+    keys = [*place_keys, *review_keys]
+    if fits_broadcast(places, broadcast_max_rows):
+        rows = complete(reviews)
+        master = rows.join(F.broadcast(attributes), rows["business_id"] == attributes["_place"])
+        return word_counts(master, keys, review_words(), stop_words)
+    per_place = word_counts(complete(reviews), ["business_id", *review_keys], review_words(), stop_words)
+    joined = per_place.join(attributes, per_place["business_id"] == attributes["_place"])
+    return joined.groupBy(*keys, "word").agg(F.sum("n").alias("n"))
+
+
+def place_word_counts(spark: SparkSession, folder: str, place_keys: Sequence[str], review_keys: Sequence[str] = ()) -> DataFrame:
+    return grouped_word_counts(
+        read_table(spark, folder, PLACE_REVIEWS, spread_rows=True),
+        read_table(spark, folder, PLACES),
+        read_table(spark, folder, STOP_WORDS),
+        place_keys,
+        review_keys,
+    )
+
+
+def rank(counts: DataFrame, keys: Sequence[str], k: int = TOP_K) -> DataFrame:
+    """*keys, word, n, rank: the k most frequent words per group, ties to the smaller word."""
     ranked = top_k(counts, keys, [F.col("n").desc(), F.col("word").asc()], k)
     return ranked.select(*keys, "word", "n", "rank")
 
 
 def _ranked_job(spark: SparkSession, folder: str, keys: Sequence[str], k: int) -> DataFrame:
-    return ranked_words(load_master(spark, folder, spread_rows=True), read_table(spark, folder, STOP_WORDS), keys, k)
+    place_keys = [c for c in keys if c != "stars"]
+    review_keys = [c for c in keys if c == "stars"]
+    counts = place_word_counts(spark, folder, place_keys, review_keys)
+    return rank(counts, keys, k)
 
 
 def top_words_by_city(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
@@ -94,7 +135,7 @@ def top_words_preview(spark: SparkSession, folder: str, k: int = TOP_K, groups:
 def word_count_map_by_sector(spark: SparkSession, folder: str) -> DataFrame:
     """The full word-to-count map of non-stop words per sector. The map holds one entry per
     distinct word of the sector, so its size follows the vocabulary, not the row count."""
-    counts = word_counts(load_master(spark, folder, spread_rows=True), ["sector"], review_words(), read_table(spark, folder, STOP_WORDS))
+    counts = place_word_counts(spark, folder, ["sector"])
     return counts.groupBy("sector").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("counts"))
 
 
@@ -108,9 +149,8 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_words_by_sector(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated vocabulary size of non-stop words per sector from a HyperLogLog++ sketch."""
-    master = load_master(spark, folder, spread_rows=True)
-    tokens = drop_stop_words(explode_words(master, ["sector"], review_words()), read_table(spark, folder, STOP_WORDS))
-    return tokens.groupBy("sector").agg(F.approx_count_distinct("word", rsd).alias("n_words"))
+    counts = place_word_counts(spark, folder, ["sector"])
+    return counts.groupBy("sector").agg(F.approx_count_distinct("word", rsd).alias("n_words"))
 
 
 def approx_top_words_by_sector(spark: SparkSession, folder: str, k: int = TOP_K, error: float = 0.001) -> DataFrame:
@@ -121,20 +161,20 @@ def approx_top_words_by_sector(spark: SparkSession, folder: str, k: int = TOP_K,
     word and the top-k is cut per task before the final shuffle. That makes the exact count as
     cheap as a sketch here, and ``est`` is exact (error 0, inside any allowed bound).
     """
-    counts = word_counts(load_master(spark, folder, spread_rows=True), ["sector"], review_words(), read_table(spark, folder, STOP_WORDS))
-    ranked = top_k(counts, ["sector"], [F.col("n").desc(), F.col("word").asc()], k)
+    ranked = rank(place_word_counts(spark, folder, ["sector"]), ["sector"], k)
     return ranked.select("sector", "word", F.col("n").alias("est"), "rank")
 
 
 def five_vs_one_star_words(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
     """Words that most separate five-star from one-star reviews by smoothed log ratio of rates:
     side '5' has the k highest scores, side '1' the k lowest."""
-    master = load_master(spark, folder, spread_rows=True).filter(F.col("stars").isin(1, 5))
-    tokens = drop_stop_words(
-        explode_words(master, ["stars"], review_words()), read_table(spark, folder, STOP_WORDS)
+    reviews = read_table(spark, folder, PLACE_REVIEWS, spread_rows=True).filter(F.col("stars").isin(1, 5))
+    counts = grouped_word_counts(
+        reviews, read_table(spark, folder, PLACES), read_table(spark, folder, STOP_WORDS), [], ["stars"]
     )
-    sides = tokens.groupBy("word").agg(
-        F.count_if(F.col("stars") == 5).alias("a"), F.count_if(F.col("stars") == 1).alias("b")
+    sides = counts.groupBy("word").agg(
+        F.sum(F.when(F.col("stars") == 5, F.col("n")).otherwise(0)).alias("a"),
+        F.sum(F.when(F.col("stars") == 1, F.col("n")).otherwise(0)).alias("b"),
     )
     scored = two_sided_scores(sides).withColumn("_all", F.lit(1))
     high = top_k(scored, ["_all"], [F.col("score").desc(), F.col("word").asc()], k).withColumn("side", F.lit("5"))
