@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import split_single_space, strip_punctuation, strip_whitespace
 from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
+from tally.operators.sketches import distinct_by_joined_group
 from tally.operators.topk import top_k
 from tally.session import run_folder
 from tally.sources.sinks import write_partitioned_csv
@@ -381,27 +382,9 @@ def distinct_reviewers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return master.groupBy("state").agg(F.count_distinct("user_id").alias("n_reviewers"))
 
 
-def approx_distinct_reviewers_by_state(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers per state from a HyperLogLog++ sketch merged across tasks."""
-    master = load_master(spark, folder)
-    return master.groupBy("state").agg(F.approx_count_distinct("user_id", rsd).alias("n_reviewers"))
-
-
-def review_votes_by_stars(spark: SparkSession, folder: str) -> DataFrame:
-    """Useful, funny and cool votes summed per review star level over master rows."""
-    master = load_master(spark, folder)
-    return master.groupBy("stars").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("useful").cast("bigint").alias("useful"),
-        F.sum("funny").cast("bigint").alias("funny"),
-        F.sum("cool").cast("bigint").alias("cool"),
-    )
-
-
-def reviewer_activity_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """How many reviewers wrote each number of complete reviews (repeated rows counted each time):
-    a per-user count, then a count of users per review count; both aggregates combine map-side,
-    so a reviewer with very many reviews does not gather in one task."""
-    reviews = complete(read_table(spark, folder, PLACE_REVIEWS))
-    per_user = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"))
-    return per_user.groupBy("n_reviews").agg(F.count(F.lit(1)).alias("n_reviewers"))
+def approx_distinct_reviewers_by_state(spark: SparkSession, folder: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Estimated distinct reviewers per state from HyperLogLog sketches merged across tasks (or
+    across places when the places table is too large to broadcast)."""
+    reviews = complete(read_table(spark, folder, PLACE_REVIEWS)).select("business_id", "user_id")
+    places = read_table(spark, folder, PLACES)
+    return distinct_by_joined_group(reviews, "business_id", "user_id", places, "business_id", ["state"], "n_reviewers", broadcast_max_rows)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import strip_punctuation, words
 from tally.operators import bayes
-from tally.operators.counting import drop_stop_words, word_counts
+from tally.operators.counting import drop_stop_words, explode_words, word_counts
 from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
+from tally.operators.sketches import distinct_by_joined_group
 from tally.operators.joined_text_tokens import joined_text_token_counts
 from tally.operators.scores import two_sided_scores
 from tally.operators.topk import nest_ranked, top_k
@@ -147,10 +148,13 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_words_by_sector(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated vocabulary size of non-stop words per sector from a HyperLogLog++ sketch."""
-    counts = place_word_counts(spark, folder, ["sector"])
-    return counts.groupBy("sector").agg(F.approx_count_distinct("word", rsd).alias("n_words"))
+def approx_distinct_words_by_sector(spark: SparkSession, folder: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Estimated vocabulary size of non-stop words per sector from HyperLogLog sketches; no
+    per-word shuffle (see ``operators.sketches``)."""
+    reviews = complete(read_table(spark, folder, PLACE_REVIEWS, spread_rows=True))
+    tokens = drop_stop_words(explode_words(reviews, ["business_id"], review_words()), read_table(spark, folder, STOP_WORDS))
+    places = read_table(spark, folder, PLACES)
+    return distinct_by_joined_group(tokens, "business_id", "word", places, "business_id", ["sector"], "n_words", broadcast_max_rows)
 
 
 def approx_top_words_by_sector(spark: SparkSession, folder: str, k: int = TOP_K, error: float = 0.001) -> DataFrame:
