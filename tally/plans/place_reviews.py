@@ -155,6 +155,8 @@ def map_categories(places: DataFrame, category_sectors: DataFrame) -> DataFrame:
         .withColumn("piece", strip_whitespace("piece"))
     )
     mapping = category_sectors.select(F.col("category").alias("piece"), F.col("sector").alias("_mapped"))
+    if fits_broadcast(mapping):
+        mapping = F.broadcast(mapping)
     matched = pieces.join(mapping, "piece", "left")
     first = F.min(F.when(F.col("_mapped").isNotNull(), F.struct("pos", "_mapped")))
     return matched.groupBy("business_id").agg(
@@ -341,6 +343,8 @@ def stars_by_state_mapped_sector(spark: SparkSession, folder: str) -> DataFrame:
         F.col("business_id").alias("_bid"), F.col("sector").alias("mapped_sector")
     )
     master = load_master(spark, folder)
+    if fits_broadcast(places):
+        mapped = F.broadcast(mapped)
     joined = master.join(mapped, master["bus_business_id"] == mapped["_bid"])
     return joined.groupBy("state", "mapped_sector", "stars").agg(F.count(F.lit(1)).alias("n"))
 
@@ -388,3 +392,23 @@ def approx_distinct_reviewers_by_state(spark: SparkSession, folder: str, broadca
     reviews = complete(read_table(spark, folder, PLACE_REVIEWS)).select("business_id", "user_id")
     places = read_table(spark, folder, PLACES)
     return distinct_by_joined_group(reviews, "business_id", "user_id", places, "business_id", ["state"], "n_reviewers", broadcast_max_rows)
+
+
+def review_votes_by_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Useful, funny and cool votes summed per review star level over master rows."""
+    master = load_master(spark, folder)
+    return master.groupBy("stars").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("useful").cast("bigint").alias("useful"),
+        F.sum("funny").cast("bigint").alias("funny"),
+        F.sum("cool").cast("bigint").alias("cool"),
+    )
+
+
+def reviewer_activity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reviewers wrote each number of complete reviews (repeated rows counted each time):
+    a per-user count, then a count of users per review count; both aggregates combine map-side,
+    so a reviewer with very many reviews does not gather in one task."""
+    reviews = complete(read_table(spark, folder, PLACE_REVIEWS))
+    per_user = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    return per_user.groupBy("n_reviews").agg(F.count(F.lit(1)).alias("n_reviewers"))
