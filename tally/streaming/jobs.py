@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import words
 from tally.functions.trips import AS_OF_YEAR, blank_to_null, gender_value, start_day, start_time_of_day, usable_year
+from tally.operators.joins import fits_broadcast
 from tally.operators.stats import lower_median
 from tally.operators.topk import top_k
 from tally.plans.place_reviews import complete, date_month, rename_place_columns
@@ -178,7 +179,10 @@ def stream_reviews_by_month_stars(spark: SparkSession, folder: str, run: str | N
     table (a stream-static join) before counting."""
     base = resolve_folder(spark, "stream_reviews_by_month_stars", run)
     reviews = complete(stream_table(spark, folder, PLACE_REVIEWS, max_files_per_trigger))
-    places = rename_place_columns(read_table(spark, folder, PLACES)).select("bus_business_id")
+    place_table = read_table(spark, folder, PLACES)
+    places = rename_place_columns(place_table).select("bus_business_id")
+    if fits_broadcast(place_table):
+        places = F.broadcast(places)
     joined = reviews.join(places, reviews["business_id"] == places["bus_business_id"], "inner")
     counts = joined.groupBy(date_month().alias("month"), "stars").agg(F.count(F.lit(1)).alias("n"))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")

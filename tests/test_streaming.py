@@ -101,3 +101,15 @@ def test_watermark_drops_late_days_and_holds_open_ones(spark):
         result = streams.stream_first_ride_per_day_watermarked(spark, folder, run=run, lateness="1 hour")
     got = [tuple(r) for r in result.collect()]
     assert got == [("2015-02-01", "08:00:00", "1980"), ("2015-02-02", "09:00:00", "1990")]
+
+
+def test_rejected_lines_go_to_the_side_output(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="tally-side-")
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    paths = split_table(odd, "product_review_lines", tables, PARTS)
+    release(paths)
+    run = os.path.join(scratch, "run")
+    streams.stream_avg_length_by_rating(spark, tables, run=run, max_files_per_trigger=1)
+    side = spark.read.parquet(os.path.join(run, "rejected"))
+    assert_same_rows(spark_rows(side), spark_rows(product_reviews.rejected_product_lines(spark, odd)))
