@@ -65,3 +65,18 @@ def test_trip_fields(spark):
         ("2018-01-02", "09:00:00", None, 1.0, 1),
         ("nospace", "", None, 1.5, None),
     ]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(1880, 2010)), min_size=1, max_size=60))
+def test_lower_median_matches_statistics(spark, rows):
+    import statistics
+
+    from tally.operators.stats import lower_median
+
+    df = spark.createDataFrame(rows, "g int, y int")
+    got = {r.g: int(r.m) for r in df.groupBy("g").agg(lower_median("y").alias("m")).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        expected[g] = statistics.median_low([y for gg, y in rows if gg == g])
+    assert got == expected
