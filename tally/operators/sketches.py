@@ -18,8 +18,9 @@ from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 
 # log2 of the sketch size: 2^14 buckets, relative standard error about 0.8%.
 LG_CONFIG_K = 14
-# Relative standard deviation for Spark's built-in estimator on the broadcast path (about 0.8%).
-RSD = 0.008
+# Relative standard deviation asked of Spark's built-in estimator on the broadcast path; it picks
+# 2^14 registers, an actual standard error of about 0.8%.
+RSD = 0.01
 
 
 def distinct_by_joined_group(
