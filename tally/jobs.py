@@ -59,6 +59,7 @@ BATCH_JOBS: dict[str, Job] = {
     "top_words_by_sector": rw.top_words_by_sector,
     "top_words_by_state": rw.top_words_by_state,
     "top_words_by_sector_stars": rw.top_words_by_sector_stars,
+    "top_words_by_year": rw.top_words_by_year,
     "top_words_nested_by_sector_stars": rw.top_words_nested_by_sector_stars,
     "top_words_preview": rw.top_words_preview,
     "word_count_map_by_sector": rw.word_count_map_by_sector,

@@ -21,7 +21,7 @@ from tally.operators.sketches import distinct_by_joined_group
 from tally.operators.joined_text_tokens import joined_text_token_counts
 from tally.operators.scores import two_sided_scores
 from tally.operators.topk import nest_ranked, top_k
-from tally.plans.place_reviews import complete, load_master
+from tally.plans.place_reviews import complete, date_year, load_master
 from tally.session import materialize, run_folder
 from tally.sources.sinks import write_json_lines
 from tally.sources.tables import PLACE_REVIEWS, PLACES, STOP_WORDS, read_table
@@ -53,14 +53,21 @@ def grouped_word_counts(
     attributes = places.select(F.col("business_id").alias("_place"), *place_keys)
     keys = [*place_keys, *review_keys]
     if fits_broadcast(places, broadcast_max_rows):
-        rows = complete(reviews)
+        rows = _with_review_keys(complete(reviews), review_keys)
         master = rows.join(F.broadcast(attributes), rows["business_id"] == attributes["_place"])
         return word_counts(master, keys, review_words(), stop_words)
-    per_place = word_counts(complete(reviews), ["business_id", *review_keys], review_words(), stop_words)
+    per_place = word_counts(_with_review_keys(complete(reviews), review_keys), ["business_id", *review_keys], review_words(), stop_words)
     joined = per_place.join(attributes, per_place["business_id"] == attributes["_place"])
     return joined.groupBy(*keys, "word").agg(F.sum("n").alias("n"))
 
 
+def _with_review_keys(reviews: DataFrame, review_keys: Sequence[str]) -> DataFrame:
+    """Adds derived review keys (``year``) that are not review columns."""
+    if "year" in review_keys and "year" not in reviews.columns:
+        reviews = reviews.withColumn("year", date_year())
+    return reviews
+
+
 def place_word_counts(spark: SparkSession, folder: str, place_keys: Sequence[str], review_keys: Sequence[str] = ()) -> DataFrame:
     return grouped_word_counts(
         read_table(spark, folder, PLACE_REVIEWS, spread_rows=True),
@@ -229,3 +236,11 @@ def top_words_concat_compat(spark: SparkSession, folder: str, k: int = TOP_K) ->
     kept = drop_stop_words(counts, read_table(spark, folder, STOP_WORDS))
     ranked = top_k(kept, ["sector", "stars"], [F.col("n").desc(), F.col("word").asc()], k)
     return ranked.select("sector", "stars", "word", "n", "rank")
+
+
+def top_words_by_year(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """Top non-stop words per review year (first four characters of the date) over master rows,
+    to follow the vocabulary over time."""
+    reviews = read_table(spark, folder, PLACE_REVIEWS, spread_rows=True)
+    counts = grouped_word_counts(reviews, read_table(spark, folder, PLACES), read_table(spark, folder, STOP_WORDS), [], ["year"])
+    return rank(counts, ["year"], k)
