@@ -13,8 +13,9 @@ Plan, for groups of any size:
    neither the first nor the last row of the group in the task) every token is complete and is
    counted in the task. The rows before the first anchor and after the last one form two small
    edge zones that are shipped out unresolved.
-3. Edge zones are grouped by group (at most two per task) and stitched in task order; the stitched
-   text is split the same way and its tokens are added to the counts.
+3. Edge zones are grouped by group (at most two per task) and stitched in task order with Spark's
+   array functions; the stitched text is split the same way and its tokens are added to the
+   counts.
 """
 
 from __future__ import annotations
@@ -29,13 +30,6 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from tally.functions.text import WHITESPACE
 
-def _whitespace():
-    """Patterns for leading and trailing white space (same class as the Spark expressions)."""
-    import regex
-
-    return regex.compile(r"\A" + WHITESPACE + "+"), regex.compile(WHITESPACE + r"+\Z")
-
-
 def _schema(key_fields: Sequence[StructField]) -> StructType:
     return StructType(
         list(key_fields)
@@ -66,30 +60,49 @@ def _resolve(key, texts: list[str], part: int, counts: Counter, out: list[dict])
     out.append({"_key": key, "_part": part, "_kind": "right", "_items": [tail] + texts[last + 1 :]})
 
 
-def _stitch(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    """Join a group's edge zones in task order and count the tokens they form.
+def _stitched_tokens(zones: DataFrame, keys: list[str]) -> DataFrame:
+    """*keys, word, n: tokens formed by a group's edge zones, joined in task order.
 
     Zones are ordered by task, a task's left zone (or its only zone) before its right zone. A right
     zone starts after a run of tokens already counted in its task, so it opens a new segment. The
     group's first zone starts with its first row and its last zone ends with its last row, which
-    is where the outer white space of the joined text is stripped.
+    is where the outer white space of the joined text is stripped. A group has at most two zones
+    per task, so the collected list is bounded by the number of tasks.
     """
-    lstrip, rstrip = _whitespace()
-    rank = {"left": 0, "all": 0, "right": 1}
-    zones = sorted(pdf.to_dict("records"), key=lambda z: (z["_part"], rank[z["_kind"]]))
-    segments: list[list[str]] = [[]]
-    for z in zones:
-        if z["_kind"] == "right":
-            segments.append([])
-        segments[-1].extend(list(z["_items"]))
-    segments = [seg for seg in segments if seg]
-    segments[0][0] = lstrip.sub("", segments[0][0])
-    segments[-1][-1] = rstrip.sub("", segments[-1][-1])
-    counts: Counter = Counter()
-    for seg in segments:
-        counts.update(",".join(seg).split(" "))
-    key_values = {k: pdf[k].iloc[0] for k in keys}
-    return pd.DataFrame([{**key_values, "word": w, "n": n} for w, n in counts.items()], columns=keys + ["word", "n"])
+    zone = F.struct(
+        F.col("_part"),
+        F.when(F.col("_kind") == "right", 1).otherwise(0).alias("_rank"),
+        F.col("_kind"),
+        F.col("_items"),
+    )
+    grouped = zones.groupBy(*keys).agg(F.array_sort(F.collect_list(zone)).alias("_zones"))
+
+    def add_zone(segments, z):
+        opened = F.concat(segments, F.array(z["_items"]))
+        extended = F.concat(
+            F.slice(segments, 1, F.size(segments) - 1), F.array(F.concat(F.element_at(segments, -1), z["_items"]))
+        )
+        return F.when(z["_kind"] == "right", opened).otherwise(extended)
+
+    empty = F.array(F.array().cast("array<string>"))
+    segments = F.filter(F.aggregate("_zones", empty, add_zone), lambda seg: F.size(seg) > 0)
+    leading, trailing = rf"\A{WHITESPACE}+", rf"{WHITESPACE}+\z"
+
+    def strip_edges(seg, i):
+        def strip_item(item, j):
+            first = F.when((i == 0) & (j == 0), F.regexp_replace(item, leading, "")).otherwise(item)
+            last_segment = i == F.size(F.col("_segments")) - 1
+            return F.when(last_segment & (j == F.size(seg) - 1), F.regexp_replace(first, trailing, "")).otherwise(first)
+
+        return F.transform(seg, strip_item)
+
+    stripped = grouped.select(*keys, segments.alias("_segments")).select(
+        *keys, F.transform("_segments", strip_edges).alias("_segments")
+    )
+    tokens = F.flatten(F.transform("_segments", lambda seg: F.split(F.array_join(seg, ","), " ", -1)))
+    return stripped.select(*keys, F.explode(tokens).alias("word")).groupBy(*keys, "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def joined_text_token_counts(
@@ -112,9 +125,7 @@ def joined_text_token_counts(
     scanned = ordered.mapInPandas(lambda batches: _scan_partition_frames(keys, batches), schema)
     local = scanned.filter(F.col("_kind") == "count").select(*keys, "word", "n")
     zones = scanned.filter(F.col("_kind") != "count").select(*keys, "_part", "_kind", "_items")
-    stitched = zones.groupBy(*keys).applyInPandas(
-        lambda pdf: _stitch(pdf, keys), StructType(list(key_fields) + [StructField("word", StringType()), StructField("n", LongType())])
-    )
+    stitched = _stitched_tokens(zones, keys)
     return local.unionByName(stitched).groupBy(*keys, "word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
