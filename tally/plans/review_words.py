@@ -30,6 +30,7 @@ TOP_K = 50
 
 
 def review_words(col: str = "text"):
+    """Words of a review text: punctuation deleted, lower-cased, split at Unicode white space."""
     return words(col, lower=True)
 
 
@@ -56,7 +57,8 @@ def grouped_word_counts(
         rows = _with_review_keys(complete(reviews), review_keys)
         master = rows.join(F.broadcast(attributes), rows["business_id"] == attributes["_place"])
         return word_counts(master, keys, review_words(), stop_words)
-    per_place = word_counts(_with_review_keys(complete(reviews), review_keys), ["business_id", *review_keys], review_words(), stop_words)
+    rows = _with_review_keys(complete(reviews), review_keys)
+    per_place = word_counts(rows, ["business_id", *review_keys], review_words(), stop_words)
     joined = per_place.join(attributes, per_place["business_id"] == attributes["_place"])
     return joined.groupBy(*keys, "word").agg(F.sum("n").alias("n"))
 
@@ -123,9 +125,14 @@ def top_words_by_sector_stars(spark: SparkSession, folder: str, k: int = TOP_K)
     """Top non-stop words per sector and review stars, written as one text line per group and
     returned as flat ranked rows."""
     groups = _write_and_read_groups(spark, nested_by_sector_stars(spark, folder, k), "top_words_by_sector_stars")
-    return groups.select(
-        "sector", "stars", F.posexplode("words").alias("pos", "entry")
-    ).select("sector", "stars", F.col("entry.word").alias("word"), F.col("entry.n").alias("n"), (F.col("pos") + 1).alias("rank"))
+    entries = groups.select("sector", "stars", F.posexplode("words").alias("pos", "entry"))
+    return entries.select(
+        "sector",
+        "stars",
+        F.col("entry.word").alias("word"),
+        F.col("entry.n").alias("n"),
+        (F.col("pos") + 1).alias("rank"),
+    )
 
 
 def top_words_nested_by_sector_stars(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
@@ -234,8 +241,7 @@ def top_words_concat_compat(spark: SparkSession, folder: str, k: int = TOP_K) ->
     )
     counts = joined_text_token_counts(master, ["sector", "stars"], ["review_id", "_t"], "_t")
     kept = drop_stop_words(counts, read_table(spark, folder, STOP_WORDS))
-    ranked = top_k(kept, ["sector", "stars"], [F.col("n").desc(), F.col("word").asc()], k)
-    return ranked.select("sector", "stars", "word", "n", "rank")
+    return rank(kept, ["sector", "stars"], k)
 
 
 def top_words_by_year(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
