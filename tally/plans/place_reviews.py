@@ -18,7 +18,7 @@ from tally.functions.text import split_single_space, strip_punctuation, strip_wh
 from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from tally.operators.sketches import distinct_by_joined_group
 from tally.operators.topk import top_k
-from tally.session import run_folder
+from tally.session import materialize, run_folder
 from tally.sources.sinks import write_partitioned_csv
 from tally.sources.tables import CATEGORY_SECTORS, PLACE_REVIEWS, PLACES, REVIEW_COLUMNS, read_table
 
@@ -214,19 +214,28 @@ def review_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews naming a place absent from the places file (NULL ids are not orphans)."""
     reviews = read_table(spark, folder, PLACE_REVIEWS).filter(F.col("business_id").isNotNull())
-    ids = read_table(spark, folder, PLACES).select(F.col("business_id").alias("_id"))
+    places = read_table(spark, folder, PLACES)
+    ids = places.select(F.col("business_id").alias("_id"))
+    if fits_broadcast(places):
+        ids = F.broadcast(ids)
     return reviews.join(ids, reviews["business_id"] == ids["_id"], "left_anti").select("review_id", "business_id")
 
 
 def duplicate_review_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Review ids on more than one row, with the number of distinct versions among those rows.
 
-    Only ids already known to repeat have their full rows compared, so the texts of unique
-    reviews are never shuffled.
+    Only ids already known to repeat have their full rows compared. The repeated ids are
+    materialized and, when their count is proven small, broadcast to a semi-join in the scan
+    stage, so the texts of unique reviews are never shuffled.
     """
     reviews = read_table(spark, folder, PLACE_REVIEWS).select(*REVIEW_COLUMNS)
-    repeated = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
-    rows = reviews.join(repeated.select("review_id"), "review_id", "left_semi")
+    repeated = materialize(
+        reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+    )
+    ids = repeated.select("review_id")
+    if fits_broadcast(ids):
+        ids = F.broadcast(ids)
+    rows = reviews.join(ids, "review_id", "left_semi")
     versions = rows.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_versions"))
     return repeated.join(per_id, "review_id").select("review_id", "n_rows", "n_versions")
