@@ -97,9 +97,7 @@ def top_words_report_lines(spark: SparkSession, folder: str, k: int = 10) -> Dat
     order, e.g. ``5.00 star rating :  [(12, 'great'), (9, 'the')]``; ordered by rating."""
     ranked = top_words_by_rating(spark, folder, k)
     nested = nest_ranked(ranked, ["rating"], ["word", "n"])
-    pairs = F.transform(
-        "words", lambda e: F.format_string("(%d, '%s')", e["n"], F.replace(e["word"], F.lit("'"), F.lit("\\'")))
-    )
+    pairs = F.transform("words", lambda e: F.format_string("(%d, '%s')", e["n"], e["word"]))
     line = F.concat(F.col("rating"), F.lit(" star rating :  ["), F.array_join(pairs, ", "), F.lit("]"))
     return nested.select("rating", line.alias("line")).orderBy("rating")
 
