@@ -19,7 +19,7 @@ from tally.operators.topk import top_k
 from tally.plans.place_reviews import complete, date_month, rename_place_columns
 from tally.sources.product_lines import content_and_rating, rejected_lines
 from tally.sources.tables import BIKE_TRIPS, PLACE_REVIEWS, PLACES, PRODUCT_REVIEW_LINES, read_table, stream_table
-from tally.streaming.runner import drain_append, drain_complete, read_result, resolve_folder
+from tally.streaming.runner import drain_append, drain_complete, read_complete_result, read_result, resolve_folder
 
 
 def _trips(spark, folder, max_files):
@@ -43,7 +43,7 @@ def stream_birth_year_counts(spark: SparkSession, folder: str, run: str | None =
     trips = _trips(spark, folder, max_files_per_trigger).filter(F.col("birth_year") != "")
     counts = trips.groupBy("birth_year").agg(F.count(F.lit(1)).alias("n"))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
-    return read_result(spark, f"{base}/out", "birth_year string, n bigint")
+    return read_complete_result(spark, f"{base}/out", "birth_year string, n bigint")
 
 
 def stream_age_histogram(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_age_histogram(spark: SparkSession, folder: str, run: str | None = Non
     years = _trips(spark, folder, max_files_per_trigger).select(usable_year().alias("_year")).filter(F.col("_year").isNotNull())
     counts = years.groupBy((F.lit(AS_OF_YEAR) - F.col("_year")).cast("int").alias("age")).agg(F.count(F.lit(1)).alias("n"))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
-    return read_result(spark, f"{base}/out", "age int, n bigint")
+    return read_complete_result(spark, f"{base}/out", "age int, n bigint")
 
 
 def stream_gender_counts(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_gender_counts(spark: SparkSession, folder: str, run: str | None = Non
         F.count_if(g == 1.0).alias("male"), F.count_if(g == 2.0).alias("female")
     )
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
-    return read_result(spark, f"{base}/out", "male bigint, female bigint")
+    return read_complete_result(spark, f"{base}/out", "male bigint, female bigint")
 
 
 def stream_median_age(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_median_age(spark: SparkSession, folder: str, run: str | None = None,
         )
 
     drain_complete(median, f"{base}/out", f"{base}/checkpoint", finish)
-    return read_result(spark, f"{base}/out", "median_age int")
+    return read_complete_result(spark, f"{base}/out", "median_age int")
 
 
 def _first_ride_parts(trips: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def stream_first_ride_per_day(spark: SparkSession, folder: str, run: str | None
         return batch.select("day", F.col("_w.time").alias("first_time"), F.col("_w.birth_year").alias("birth_year"))
 
     drain_complete(firsts, f"{base}/out", f"{base}/checkpoint", finish)
-    return read_result(spark, f"{base}/out", "day string, first_time string, birth_year string").orderBy("day")
+    return read_complete_result(spark, f"{base}/out", "day string, first_time string, birth_year string").orderBy("day")
 
 
 def stream_first_ride_per_day_watermarked(
@@ -135,7 +135,7 @@ def stream_trips_per_day(spark: SparkSession, folder: str, run: str | None = Non
     days = _trips(spark, folder, max_files_per_trigger).select(start_day().alias("day"))
     counts = days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
-    return read_result(spark, f"{base}/out", "day string, n bigint")
+    return read_complete_result(spark, f"{base}/out", "day string, n bigint")
 
 
 def stream_avg_length_by_rating(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -153,7 +153,7 @@ def stream_avg_length_by_rating(spark: SparkSession, folder: str, run: str | Non
         return batch.withColumn("avg_length", F.expr("total_words div n_reviews"))
 
     drain_complete(sums, f"{base}/out", f"{base}/checkpoint", finish)
-    return read_result(spark, f"{base}/out", "rating string, n_reviews bigint, total_words bigint, avg_length bigint")
+    return read_complete_result(spark, f"{base}/out", "rating string, n_reviews bigint, total_words bigint, avg_length bigint")
 
 
 def stream_top_words_by_rating(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None, k: int = 10) -> DataFrame:
@@ -171,7 +171,7 @@ def stream_top_words_by_rating(spark: SparkSession, folder: str, run: str | None
         return ranked.select("rating", "word", "n", "rank")
 
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint", finish)
-    return read_result(spark, f"{base}/out", "rating string, word string, n bigint, rank int")
+    return read_complete_result(spark, f"{base}/out", "rating string, word string, n bigint, rank int")
 
 
 def stream_reviews_by_month_stars(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -186,7 +186,7 @@ def stream_reviews_by_month_stars(spark: SparkSession, folder: str, run: str | N
     joined = reviews.join(places, reviews["business_id"] == places["bus_business_id"], "inner")
     counts = joined.groupBy(date_month().alias("month"), "stars").agg(F.count(F.lit(1)).alias("n"))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
-    return read_result(spark, f"{base}/out", "month int, stars int, n bigint").orderBy("month", "stars")
+    return read_complete_result(spark, f"{base}/out", "month int, stars int, n bigint").orderBy("month", "stars")
 
 
 STREAM_JOBS = {

@@ -2,14 +2,17 @@
 
 Outputs and checkpoints live in one run folder under the shared root (``spark.checkpoint.dir``).
 Calling a job again with the same run folder resumes from the checkpoint and only reads new files.
+Nothing already written is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.session import run_folder
 
@@ -37,13 +40,14 @@ def drain_complete(
     checkpoint: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Run an aggregate in complete mode; after each micro-batch the whole current result
-    (optionally reshaped by ``finish``) replaces the output table. A replayed batch rewrites the
-    same result, so retries are harmless."""
+    """Run an aggregate in complete mode. After each micro-batch the whole current result
+    (optionally reshaped by ``finish``) is written to a new folder ``epoch=<id>/attempt=<uuid>``
+    under ``out``; nothing is overwritten or deleted. A replayed batch writes another attempt with
+    the same rows, and readers take the latest epoch (``read_complete_result``)."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(out)
+        result.write.mode("error").parquet(f"{out}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         stream.writeStream.outputMode("complete")
@@ -56,8 +60,22 @@ def drain_complete(
 
 
 def read_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The output table, or an empty one of ``schema`` when no batch has written it yet."""
+    """An appended output table, or an empty one of ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(out)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def read_complete_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The result of the latest micro-batch written by ``drain_complete``: the highest epoch, and
+    of its committed attempts (uncommitted ones hold no visible files) the first by name."""
+    try:
+        written = spark.read.schema(f"{schema}, epoch bigint, attempt string").parquet(out)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    latest = written.agg(F.max("epoch")).scalar()
+    in_latest = written.filter(F.col("epoch") == latest)
+    first = in_latest.agg(F.min("attempt")).scalar()
+    columns = [field.split()[0] for field in schema.split(",")]
+    return in_latest.filter(F.col("attempt") == first).select(*columns)
