@@ -128,3 +128,14 @@ def test_first_ride_ties_go_to_file_order(spark):
         (3, "2018-02-01 08:00:00+05", "1980", "1"),
     ]))
     assert [tuple(r) for r in trips.first_ride_per_day(spark, folder).collect()] == [("2018-02-01", "08:00:00", None)]
+
+
+def test_report_lines_list_each_ratings_top_words_in_rank_order(spark, sf001):
+    ranked = {}
+    for r in product_reviews.top_words_by_rating(spark, sf001).collect():
+        ranked.setdefault(r.rating, []).append((r.rank, r.n, r.word))
+    lines = [tuple(r) for r in product_reviews.top_words_report_lines(spark, sf001).collect()]
+    assert [rating for rating, _ in lines] == sorted(ranked)
+    for rating, line in lines:
+        pairs = ", ".join(f"({n}, '{w}')" for _, n, w in sorted(ranked[rating]))
+        assert line == f"{rating} star rating :  [{pairs}]"
