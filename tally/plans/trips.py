@@ -20,7 +20,7 @@ from tally.functions.trips import (
     start_time_of_day,
     usable_year,
 )
-from tally.operators.stats import arg_min, lower_median, running_total
+from tally.operators.stats import arg_min, histogram, lower_median, running_total
 from tally.sources.tables import BIKE_TRIPS, read_table
 
 
@@ -66,10 +66,8 @@ def first_rides(trips: DataFrame, keys: tuple[str, ...] = ("day",)) -> DataFrame
 
 
 def age_counts(trips: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    years = trips.select(usable_year().alias("_year")).filter(F.col("_year").isNotNull())
-    return years.groupBy((F.lit(as_of_year) - F.col("_year")).cast("int").alias("age")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    """age, n: trips per rider age; trips without a usable birth year are skipped."""
+    return histogram(trips, (F.lit(as_of_year) - usable_year()).cast("int"), "age")
 
 
 # --- jobs -------------------------------------------------------------------------------------
@@ -113,8 +111,7 @@ def gender_counts_by_usertype(spark: SparkSession, folder: str) -> DataFrame:
 
 def birth_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per non-blank birth year text as written."""
-    trips = _trips(spark, folder).filter(F.col("birth_year") != "")
-    return trips.groupBy("birth_year").agg(F.count(F.lit(1)).alias("n"))
+    return histogram(_trips(spark, folder).filter(F.col("birth_year") != ""), "birth_year", "birth_year")
 
 
 def birth_year_cumulative(spark: SparkSession, folder: str) -> DataFrame:
