@@ -164,6 +164,11 @@ def map_categories(places: DataFrame, category_sectors: DataFrame) -> DataFrame:
     )
 
 
+def month_star_counts(master: DataFrame) -> DataFrame:
+    """month, stars, n: master rows per calendar month (years pooled) and stars."""
+    return master.groupBy(date_month().alias("month"), "stars").agg(F.count(F.lit(1)).alias("n"))
+
+
 def in_listed_states(master: DataFrame, states=LISTED_STATES) -> DataFrame:
     return master.filter(F.col("state").isin(list(states)))
 
@@ -293,9 +298,7 @@ def distinct_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviews_by_month_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Master rows per calendar month (years pooled) and stars, ordered by month."""
-    master = load_master(spark, folder)
-    counts = master.groupBy(date_month().alias("month"), "stars").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy("month", "stars")
+    return month_star_counts(load_master(spark, folder)).orderBy("month", "stars")
 
 
 def five_star_by_year_sector(spark: SparkSession, folder: str, stars: int = 5) -> DataFrame:

@@ -65,6 +65,21 @@ def first_rides(trips: DataFrame, keys: tuple[str, ...] = ("day",)) -> DataFrame
     )
 
 
+def birth_year_histogram(trips: DataFrame) -> DataFrame:
+    """birth_year, n: trips per non-blank birth year text as written."""
+    return histogram(trips.filter(F.col("birth_year") != ""), "birth_year", "birth_year")
+
+
+def day_counts(trips: DataFrame) -> DataFrame:
+    """day, n: trips per start day text."""
+    return trips.select(start_day().alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+
+
+def first_ride_rows(trips: DataFrame) -> DataFrame:
+    """day, first_time, birth_year: each day's earliest trip."""
+    return first_rides(trips, ("day",)).select("day", "first_time", "birth_year")
+
+
 def age_counts(trips: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """age, n: trips per rider age; trips without a usable birth year are skipped."""
     return histogram(trips, (F.lit(as_of_year) - usable_year()).cast("int"), "age")
@@ -111,7 +126,7 @@ def gender_counts_by_usertype(spark: SparkSession, folder: str) -> DataFrame:
 
 def birth_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per non-blank birth year text as written."""
-    return histogram(_trips(spark, folder).filter(F.col("birth_year") != ""), "birth_year", "birth_year")
+    return birth_year_histogram(_trips(spark, folder))
 
 
 def birth_year_cumulative(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +150,7 @@ def split_start_times(spark: SparkSession, folder: str) -> DataFrame:
 def first_ride_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Start time and birth year of each day's earliest trip, file order breaking ties; ordered by
     day. One partial aggregate per day: no sort of the trips."""
-    rides = first_rides(_trips(spark, folder), ("day",))
-    return rides.select("day", "first_time", "birth_year").orderBy("day")
+    return first_ride_rows(_trips(spark, folder)).orderBy("day")
 
 
 def first_ride_per_day_by_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +163,7 @@ def first_ride_per_day_by_station(spark: SparkSession, folder: str) -> DataFrame
 
 def trips_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per start day (text before the first space), late rows counted toward their own day."""
-    days = _trips(spark, folder).select(start_day().alias("day"))
-    return days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    return day_counts(_trips(spark, folder))
 
 
 def trips_by_start_hour(spark: SparkSession, folder: str) -> DataFrame:

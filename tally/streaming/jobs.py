@@ -2,8 +2,9 @@
 ``run`` folder (checkpoint and output; a fresh one under the shared root by default) and
 ``max_files_per_trigger`` to cut the input into smaller micro-batches.
 
-Aggregates keep their state in the checkpointed state store; stateless streams append to a parquet
-table whose commit log prevents duplicates after a restart.
+Each stream applies the same DataFrame transform as its batch twin. Aggregates keep their state in
+the checkpointed state store and write each micro-batch's complete result to its own folder;
+stateless streams append to a parquet table whose commit log prevents duplicates after a restart.
 """
 
 from __future__ import annotations
@@ -11,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import words
-from tally.functions.trips import AS_OF_YEAR, blank_to_null, gender_value, start_day, start_time_of_day, usable_year
-from tally.operators.joins import fits_broadcast
-from tally.operators.stats import lower_median
-from tally.operators.topk import top_k
-from tally.plans.place_reviews import complete, date_month, rename_place_columns
-from tally.sources.product_lines import content_and_rating, rejected_lines
+from tally.functions.trips import blank_to_null, start_day, start_time_of_day
+from tally.plans import place_reviews as place_plans
+from tally.plans import product_reviews as product_plans
+from tally.plans import trips as trips_plans
+from tally.sources.product_lines import rejected_lines
 from tally.sources.tables import BIKE_TRIPS, PLACE_REVIEWS, PLACES, PRODUCT_REVIEW_LINES, read_table, stream_table
 from tally.streaming.runner import drain_append, drain_complete, read_complete_result, read_result, resolve_folder
 
@@ -40,8 +39,7 @@ def stream_trip_rows(spark: SparkSession, folder: str, run: str | None = None, m
 def stream_birth_year_counts(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trip count per non-blank birth year text."""
     base = resolve_folder(spark, "stream_birth_year_counts", run)
-    trips = _trips(spark, folder, max_files_per_trigger).filter(F.col("birth_year") != "")
-    counts = trips.groupBy("birth_year").agg(F.count(F.lit(1)).alias("n"))
+    counts = trips_plans.birth_year_histogram(_trips(spark, folder, max_files_per_trigger))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "birth_year string, n bigint")
 
@@ -49,8 +47,7 @@ def stream_birth_year_counts(spark: SparkSession, folder: str, run: str | None =
 def stream_age_histogram(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trip count per rider age."""
     base = resolve_folder(spark, "stream_age_histogram", run)
-    years = _trips(spark, folder, max_files_per_trigger).select(usable_year().alias("_year")).filter(F.col("_year").isNotNull())
-    counts = years.groupBy((F.lit(AS_OF_YEAR) - F.col("_year")).cast("int").alias("age")).agg(F.count(F.lit(1)).alias("n"))
+    counts = trips_plans.age_counts(_trips(spark, folder, max_files_per_trigger))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "age int, n bigint")
 
@@ -58,10 +55,7 @@ def stream_age_histogram(spark: SparkSession, folder: str, run: str | None = Non
 def stream_gender_counts(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running male (code 1) and female (code 2) trip counts in one global aggregate."""
     base = resolve_folder(spark, "stream_gender_counts", run)
-    g = gender_value()
-    counts = _trips(spark, folder, max_files_per_trigger).agg(
-        F.count_if(g == 1.0).alias("male"), F.count_if(g == 2.0).alias("female")
-    )
+    counts = trips_plans.gender_counts_of(_trips(spark, folder, max_files_per_trigger))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "male bigint, female bigint")
 
@@ -70,15 +64,8 @@ def stream_median_age(spark: SparkSession, folder: str, run: str | None = None,
     """Exact median age kept up to date; the state is the birth-year histogram inside the
     percentile aggregate (one entry per distinct year)."""
     base = resolve_folder(spark, "stream_median_age", run)
-    years = _trips(spark, folder, max_files_per_trigger).select(usable_year().alias("_year"))
-    median = years.agg(lower_median("_year").alias("_median"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.filter(F.col("_median").isNotNull()).select(
-            (F.lit(AS_OF_YEAR) - F.col("_median")).cast("int").alias("median_age")
-        )
-
-    drain_complete(median, f"{base}/out", f"{base}/checkpoint", finish)
+    median = trips_plans.median_age_of(_trips(spark, folder, max_files_per_trigger))
+    drain_complete(median, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "median_age int")
 
 
@@ -95,13 +82,8 @@ def stream_first_ride_per_day(spark: SparkSession, folder: str, run: str | None
     """Earliest trip per day with no lateness limit: one state entry per day, and a late but
     earlier trip replaces the answer."""
     base = resolve_folder(spark, "stream_first_ride_per_day", run)
-    parts = _first_ride_parts(_trips(spark, folder, max_files_per_trigger))
-    firsts = parts.groupBy("day").agg(F.min(F.struct("time", "seq", "birth_year")).alias("_w"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("day", F.col("_w.time").alias("first_time"), F.col("_w.birth_year").alias("birth_year"))
-
-    drain_complete(firsts, f"{base}/out", f"{base}/checkpoint", finish)
+    firsts = trips_plans.first_ride_rows(_trips(spark, folder, max_files_per_trigger))
+    drain_complete(firsts, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "day string, first_time string, birth_year string").orderBy("day")
 
 
@@ -132,8 +114,7 @@ def stream_first_ride_per_day_watermarked(
 def stream_trips_per_day(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trips per start day; late rows count toward their own day."""
     base = resolve_folder(spark, "stream_trips_per_day", run)
-    days = _trips(spark, folder, max_files_per_trigger).select(start_day().alias("day"))
-    counts = days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    counts = trips_plans.day_counts(_trips(spark, folder, max_files_per_trigger))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "day string, n bigint")
 
@@ -144,15 +125,8 @@ def stream_avg_length_by_rating(spark: SparkSession, folder: str, run: str | Non
     base = resolve_folder(spark, "stream_avg_length_by_rating", run)
     lines = stream_table(spark, folder, PRODUCT_REVIEW_LINES, max_files_per_trigger)
     drain_append(rejected_lines(lines), f"{base}/rejected", f"{base}/checkpoint_rejected")
-    lengths = content_and_rating(lines).select("rating", F.size(words("review_content")).alias("review_length"))
-    sums = lengths.groupBy("rating").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.sum("review_length").cast("bigint").alias("total_words")
-    )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("avg_length", F.expr("total_words div n_reviews"))
-
-    drain_complete(sums, f"{base}/out", f"{base}/checkpoint", finish)
+    averages = product_plans.average_length(product_plans.review_lengths(lines))
+    drain_complete(averages, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "rating string, n_reviews bigint, total_words bigint, avg_length bigint")
 
 
@@ -160,15 +134,10 @@ def stream_top_words_by_rating(spark: SparkSession, folder: str, run: str | None
     """Top words per rating over the stream: word counts live in the state store, and each
     micro-batch re-ranks the current counts."""
     base = resolve_folder(spark, "stream_top_words_by_rating", run)
-    lines = stream_table(spark, folder, PRODUCT_REVIEW_LINES, max_files_per_trigger)
-    reviews = content_and_rating(lines)
-    counts = reviews.select("rating", F.explode(words("review_content")).alias("word")).groupBy("rating", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = product_plans.rating_words(stream_table(spark, folder, PRODUCT_REVIEW_LINES, max_files_per_trigger))
 
     def finish(batch: DataFrame) -> DataFrame:
-        ranked = top_k(batch, ["rating"], [F.col("n").desc(), F.col("word").desc()], k)
-        return ranked.select("rating", "word", "n", "rank")
+        return product_plans.rank_words_desc(batch, ["rating"], k).select("rating", "word", "n", "rank")
 
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint", finish)
     return read_complete_result(spark, f"{base}/out", "rating string, word string, n bigint, rank int")
@@ -178,13 +147,8 @@ def stream_reviews_by_month_stars(spark: SparkSession, folder: str, run: str | N
     """Monthly review-star counts as reviews arrive; each complete review joins the fixed places
     table (a stream-static join) before counting."""
     base = resolve_folder(spark, "stream_reviews_by_month_stars", run)
-    reviews = complete(stream_table(spark, folder, PLACE_REVIEWS, max_files_per_trigger))
-    place_table = read_table(spark, folder, PLACES)
-    places = rename_place_columns(place_table).select("bus_business_id")
-    if fits_broadcast(place_table):
-        places = F.broadcast(places)
-    joined = reviews.join(places, reviews["business_id"] == places["bus_business_id"], "inner")
-    counts = joined.groupBy(date_month().alias("month"), "stars").agg(F.count(F.lit(1)).alias("n"))
+    reviews = stream_table(spark, folder, PLACE_REVIEWS, max_files_per_trigger)
+    counts = place_plans.month_star_counts(place_plans.master_rows(reviews, read_table(spark, folder, PLACES)))
     drain_complete(counts, f"{base}/out", f"{base}/checkpoint")
     return read_complete_result(spark, f"{base}/out", "month int, stars int, n bigint").orderBy("month", "stars")
 
