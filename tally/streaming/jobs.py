@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.trips import blank_to_null, start_day, start_time_of_day
+from tally.functions.trips import blank_to_null
 from tally.plans import place_reviews as place_plans
 from tally.plans import product_reviews as product_plans
 from tally.plans import trips as trips_plans
@@ -29,8 +29,8 @@ def stream_trip_rows(spark: SparkSession, folder: str, run: str | None = None, m
     """Trips with a filled birth year, start time split into day and time; stateless append."""
     base = resolve_folder(spark, "stream_trip_rows", run)
     trips = _trips(spark, folder, max_files_per_trigger)
-    rows = trips.filter(F.col("birth_year") != "").select(
-        "seq", start_day().alias("day"), start_time_of_day().alias("time"), "birth_year", "gender"
+    rows = trips_plans.with_start_parts(trips).filter(F.col("birth_year") != "").select(
+        "seq", "day", "time", "birth_year", "gender"
     )
     drain_append(rows, f"{base}/out", f"{base}/checkpoint")
     return read_result(spark, f"{base}/out", "seq bigint, day string, time string, birth_year string, gender string")
@@ -70,11 +70,8 @@ def stream_median_age(spark: SparkSession, folder: str, run: str | None = None,
 
 
 def _first_ride_parts(trips: DataFrame) -> DataFrame:
-    return trips.select(
-        start_day().alias("day"),
-        start_time_of_day().alias("time"),
-        "seq",
-        blank_to_null("birth_year").alias("birth_year"),
+    return trips_plans.with_start_parts(trips).select(
+        "day", "time", "seq", blank_to_null("birth_year").alias("birth_year")
     )
 
 
