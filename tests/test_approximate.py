@@ -1,15 +1,15 @@
 """Approximate results stay within their stated error bounds against exact brute-force values."""
 
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from tally.plans import place_reviews, product_reviews, review_words, trips
+from tally.plans.reference_sql import reference_sql
 
 from .compare import duckdb_rows
-from tally.plans.reference_sql import reference_sql
 
 
 def rank_ok(values, answer, q, slack=0.01):

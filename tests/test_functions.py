@@ -4,7 +4,6 @@ import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tally.functions.text import field_from_end, split_single_space, split_whitespace, strip_punctuation, strip_whitespace
 from tally.functions.trips import gender_code, gender_value, start_day, start_time_of_day, usable_year

@@ -1,7 +1,5 @@
 """The shuffled plans used for large places tables give the same rows as the broadcast plans."""
 
-import os
-
 from tally.plans import place_reviews, review_words
 from tally.sources.tables import read_table
 
