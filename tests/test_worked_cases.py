@@ -139,3 +139,15 @@ def test_report_lines_list_each_ratings_top_words_in_rank_order(spark, sf001):
     for rating, line in lines:
         pairs = ", ".join(f"({n}, '{w}')" for _, n, w in sorted(ranked[rating]))
         assert line == f"{rating} star rating :  [{pairs}]"
+
+
+def test_partitioned_report_round_trips_sector_names(spark):
+    from tally.sources.sinks import write_partitioned_csv
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tally-report-"), "report")
+    rows = [("Beauty & Spas", "AZ", 5, 3), ("ALL", "AZ", 5, 4), ("Public Services & Government", "QC", 1, 1)]
+    df = spark.createDataFrame(rows, "sector string, state string, stars int, n bigint")
+    write_partitioned_csv(df, out, ["sector", "state"])
+    back = spark.read.option("header", True).option("inferSchema", True).csv(out)
+    got = sorted((r.sector, r.state, r.stars, r.n) for r in back.collect())
+    assert got == sorted(rows)
