@@ -151,3 +151,13 @@ def test_partitioned_report_round_trips_sector_names(spark):
     back = spark.read.option("header", True).option("inferSchema", True).csv(out)
     got = sorted((r.sector, r.state, r.stars, r.n) for r in back.collect())
     assert got == sorted(rows)
+
+
+def test_literal_review_length_counts_single_space_tokens(spark):
+    folder = tables(
+        place_reviews=pa.Table.from_pylist(
+            [review("r1", "b1", 4, "a - b"), review("r2", "b1", 4, "!"), review("r3", "b1", 4, "x\ty  z")], REVIEW_SCHEMA
+        ),
+    )
+    rows = {r.review_id: (r.review_length, r.review_words) for r in place_reviews.review_derived_columns(spark, folder).collect()}
+    assert rows == {"r1": (3, ["a", "", "b"]), "r2": (1, [""]), "r3": (3, ["x\ty", "", "z"])}
