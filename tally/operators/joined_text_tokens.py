@@ -20,16 +20,23 @@ Plan, for groups of any size:
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tally.functions.text import WHITESPACE
 
+# The per-task scan below runs in Python workers. Shipping this module's functions by value lets
+# tasks run them without the package being installed where the workers start.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _schema(key_fields: Sequence[StructField]) -> StructType:
     return StructType(
         list(key_fields)
@@ -111,13 +118,15 @@ def joined_text_token_counts(
     """(rows with keys, order columns and text) -> *keys, word, n for each group's texts joined
     with ',' in ``order``, stripped of outer white space and split at every single space."""
     keys = list(keys)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_fields = [df.schema[k] for k in keys]
+    sort_keys = [*[F.col(k).asc_nulls_first() for k in keys], *order]
+    rows = df.select(*keys, *order, F.col(text).alias("_text"))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges, which stay
+    # contiguous and in order.
+    ranged = rows.repartitionByRange(partitions, *sort_keys) if partitions else rows.repartitionByRange(*sort_keys)
     ordered = (
-        df.select(*keys, *order, F.col(text).alias("_text"))
-        .repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in keys], *order)
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], *order)
+        ranged
+        .sortWithinPartitions(*sort_keys)
         .select(*keys, "_text", F.spark_partition_id().cast("long").alias("_part"))
     )
     schema = _schema(key_fields)
