@@ -6,6 +6,7 @@ tables that cut lineage) goes under the shared folder the cluster names in ``spa
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,17 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder (``spark.checkpoint.dir``).
+
+    A local session that names none gets a temporary folder; on a cluster the setting is required,
+    because no machine's own folder is seen by the others.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; tally writes checkpoints and reports under it"
-        )
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; tally stores intermediate tables and reports under it")
+        root = tempfile.mkdtemp(prefix="tally-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
