@@ -19,6 +19,7 @@ _rng = np.random.default_rng(20240229)
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _SEPARATORS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 
 
 @dataclass
@@ -89,11 +90,12 @@ def slice_hasher(data: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray,
     return lambda start, end: mixed((prefix[end] - prefix[start]) * power[len(data) - start] * shift)
 
 
-def split_words(raw: list[bytes], lower: bool = False) -> Words:
-    """Words of every text; with ``lower`` the letters A-Z hash like a-z."""
+def split_words(raw: list[bytes], lower: bool = False, punctuation: bool = True) -> Words:
+    """Words of every text; with ``lower`` the letters A-Z hash like a-z. Without ``punctuation``
+    ASCII marks separate words as spaces do."""
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
     lengths = np.fromiter((len(r) + 1 for r in raw), np.int64, len(raw))
-    gap = np.concatenate(([True], _SEPARATORS[data]))
+    gap = np.concatenate(([True], (_SEPARATORS if punctuation else _SEPARATORS | _PUNCTUATION)[data]))
     start = np.flatnonzero(gap[:-1] & ~gap[1:])
     end = np.flatnonzero(~gap[:-1] & gap[1:])
     values = _BYTE_VALUES
