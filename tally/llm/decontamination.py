@@ -61,6 +61,7 @@ class Passages:
 
     doc: np.ndarray
     first: np.ndarray
+    length: np.ndarray
     own: np.ndarray
     term: np.ndarray
     weight: np.ndarray
@@ -76,7 +77,21 @@ class Passages:
             out[known] += basis[self.term[at[known]]] * self.weight[at[known], None]
         return out
 
-    length: np.ndarray = None
+
+def exact_cosine(a: Passages, i: np.ndarray, b: Passages, j: np.ndarray) -> np.ndarray:
+    """TF-IDF cosine of window i[n] of ``a`` with window j[n] of ``b``, each word counted once."""
+    place = np.arange(WINDOW)
+
+    def slots(p: Passages, of: np.ndarray, missing: int) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(p.first[of, None] + place, len(p.term) - 1)
+        inside = place < p.length[of, None]
+        term = np.where(inside & (p.term[at] >= 0), p.term[at], missing)
+        return term, np.where(inside, p.weight[at], 0) ** 2
+
+    term, square = slots(a, i, -1)
+    other, other_square = slots(b, j, -2)
+    shared = (square * (term[:, :, None] == other[:, None, :]).any(2)).sum(1)
+    return shared / np.sqrt(square.sum(1) * other_square.sum(1) + 1e-9)
 
 
 def passages(words: Words, terms: np.ndarray, idf: np.ndarray, step: int) -> Passages:
@@ -95,11 +110,12 @@ def passages(words: Words, terms: np.ndarray, idf: np.ndarray, step: int) -> Pas
     square = np.concatenate(([0], np.cumsum(weight.astype(float) ** 2)))
     known = np.concatenate(([0], np.cumsum(np.where(term >= 0, weight.astype(float) ** 2, 0))))
     own = (known[at + length] - known[at]) / np.maximum(square[at + length] - square[at], 1e-9)
-    return Passages(doc, at, own, term, weight, length)
+    return Passages(doc, at, length, own, term, weight)
 
 
 def latent_basis(sample: DataFrame, items: list[bytes], terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of the passages' TF-IDF matrix, one row per term.
+    """Leading right singular vectors of the passages' TF-IDF matrix, one row per term, each divided
+    by its singular value so that frequent words do not make all passages look alike.
 
     Randomised: a random start is multiplied by the matrix and its transpose in the tasks, which
     send back one sum each, and made orthogonal on the driver, ``ROUNDS`` times.
@@ -112,10 +128,13 @@ def latent_basis(sample: DataFrame, items: list[bytes], terms: np.ndarray, idf:
         y = found.vectors(np.arange(len(found.doc)), q)
         out = np.zeros_like(q)
         for j in range(WINDOW):
-            inside = np.flatnonzero(j < found.length)
-            at = found.first[inside] + j
-            known = found.term[at] >= 0
-            np.add.at(out, found.term[at[known]], y[inside[known]] * found.weight[at[known], None])
+            at = np.minimum(found.first + j, len(found.term) - 1)
+            used = np.flatnonzero((j < found.length) & (found.term[at] >= 0))
+            used = used[np.argsort(found.term[at[used]], kind="stable")]
+            term = found.term[at[used]]
+            begin = np.flatnonzero(np.diff(term, prepend=-1))
+            if len(used):
+                out[term[begin]] += np.add.reduceat(y[used] * found.weight[at[used], None], begin)
         return out
 
     for _ in range(ROUNDS):
@@ -134,8 +153,8 @@ def latent_basis(sample: DataFrame, items: list[bytes], terms: np.ndarray, idf:
         parts = sample.select("text").mapInPandas(multiply, "part int, total binary").groupBy("part").applyInPandas(add, "total binary").collect()
         total = sum((np.frombuffer(p.total, np.float32).reshape(q.shape) for p in parts), spread(items, ITEM_STEP, q))
         q, _ = np.linalg.qr(total)
-    u, _, _ = np.linalg.svd(q.T @ total)
-    return np.ascontiguousarray((q @ u)[:, :LATENT], np.float32)
+    u, squares, _ = np.linalg.svd(q.T @ total)
+    return np.ascontiguousarray((q @ u / np.sqrt(squares + 1e-9))[:, :LATENT], np.float32)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -192,13 +211,18 @@ def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.
                 for part in np.array_split(chosen, len(chosen) // 2000 + 1):
                     x = found.vectors(part, basis)
                     x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-                    for i, j in np.argwhere(x @ target.T >= COSINE).tolist():
-                        doc, item = int(found.doc[part[i]]), int(item_of[j])
+                    cosine = x @ target.T
+                    near = np.flatnonzero(cosine.max(1) >= COSINE)
+                    i, j = np.nonzero(cosine[near] >= COSINE)
+                    i = part[near[i]]
+                    close = exact_cosine(found, i, wanted, j) >= COSINE
+                    for i, j in zip(i[close].tolist(), j[close].tolist(), strict=True):
+                        doc, item = int(found.doc[i]), int(item_of[j])
                         if best.get((doc, item), 0) >= COPY_SHARE:
                             continue
                         size = len(numbers[item])
                         slack = 3 + size // 5
-                        low = int(found.first[part[i]]) - int(offset[j])
+                        low = int(found.first[i]) - int(offset[j])
                         region = words.hash[max(first[doc], low - slack) : min(first[doc] + count[doc], low + size + slack)].tolist()
                         share = holds_item(numbers[item], answers[item], region)
                         if share > best.get((doc, item), 0):
