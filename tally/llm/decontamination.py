@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.storage import stored
+from tally.llm.text_columns import with_text_columns
 from tally.llm.text_hashing import Words, encoded, split_words, text_batches, text_keys
 
 WINDOW, DOC_STEP, ITEM_STEP = 12, 6, 3
@@ -179,8 +180,7 @@ def holds_item(item: list[int], answer: list[int], region: list[int]) -> float:
     return 0.0
 
 
-def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.ndarray, kinds: str) -> DataFrame:
-    others = [c for c in texts.columns if c != "text"]
+def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.ndarray) -> DataFrame:
     idf = np.log((n_docs + 1) / (frequencies + 1)).astype(np.float32) + 0.05
     raw = [encoded(t) for t in items["text"]]
     item_words = _words(raw)
@@ -199,51 +199,48 @@ def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.
     target /= np.maximum(np.linalg.norm(target, axis=1, keepdims=True), 1e-9)
     item_of = wanted.doc
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for begin, raw in text_batches(pdf["text"]):
-                words = _words(raw)
-                found = passages(words, terms, idf, DOC_STEP)
-                first, count = words.first_and_count()
-                # A window's TF-IDF cosine with any item is at most the root of this share.
-                chosen = np.flatnonzero(found.own >= COSINE**2)
-                best: dict[tuple[int, int], float] = {}
-                for part in np.array_split(chosen, len(chosen) // 2000 + 1):
-                    x = found.vectors(part, basis)
-                    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-                    cosine = x @ target.T
-                    near = np.flatnonzero(cosine.max(1) >= COSINE)
-                    i, j = np.nonzero(cosine[near] >= COSINE)
-                    i = part[near[i]]
-                    close = exact_cosine(found, i, wanted, j) >= COSINE
-                    for i, j in zip(i[close].tolist(), j[close].tolist(), strict=True):
-                        doc, item = int(found.doc[i]), int(item_of[j])
-                        if best.get((doc, item), 0) >= COPY_SHARE:
-                            continue
-                        size = len(numbers[item])
-                        slack = 3 + size // 5
-                        low = int(found.first[i]) - int(offset[j])
-                        region = words.hash[max(first[doc], low - slack) : min(first[doc] + count[doc], low + size + slack)].tolist()
-                        share = holds_item(numbers[item], answers[item], region)
-                        if share > best.get((doc, item), 0):
-                            best[doc, item] = share
-                rows = pdf[others].iloc[[begin + doc for doc, _ in best]]
-                yield rows.assign(item_id=[ids[item] for _, item in best], share=list(best.values()))
-
-    return texts.mapInPandas(search, f"{kinds}, item_id long, share double")
+    def search(raw: list[bytes]) -> tuple[dict, list[int]]:
+        words = _words(raw)
+        found = passages(words, terms, idf, DOC_STEP)
+        first, count = words.first_and_count()
+        # A window's TF-IDF cosine with any item is at most the root of this share.
+        chosen = np.flatnonzero(found.own >= COSINE**2)
+        best: dict[tuple[int, int], float] = {}
+        for part in np.array_split(chosen, len(chosen) // 2000 + 1):
+            x = found.vectors(part, basis)
+            x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+            cosine = x @ target.T
+            near = np.flatnonzero(cosine.max(1) >= COSINE)
+            i, j = np.nonzero(cosine[near] >= COSINE)
+            i = part[near[i]]
+            close = exact_cosine(found, i, wanted, j) >= COSINE
+            for i, j in zip(i[close].tolist(), j[close].tolist(), strict=True):
+                doc, item = int(found.doc[i]), int(item_of[j])
+                if best.get((doc, item), 0) >= COPY_SHARE:
+                    continue
+                size = len(numbers[item])
+                slack = 3 + size // 5
+                low = int(found.first[i]) - int(offset[j])
+                region = words.hash[max(first[doc], low - slack) : min(first[doc] + count[doc], low + size + slack)].tolist()
+                share = holds_item(numbers[item], answers[item], region)
+                if share > best.get((doc, item), 0):
+                    best[doc, item] = share
+        found = {"item_id": ids[[item for _, item in best]], "share": np.array(list(best.values()), float)}
+        return found, [doc for doc, _ in best]
+
+    return with_text_columns(texts, search, "item_id long, share double")
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, answer_column: str | None) -> DataFrame:
-    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in texts.columns if c != "text")
     answer = F.col(answer_column) if answer_column else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer")).where(F.col("text").rlike("[^\\s\\p{Punct}]"))
     n_docs, frequencies = document_frequencies(texts)
     passes = -(-items.count() // ITEMS_PER_PASS)
-    out = texts.sparkSession.createDataFrame([], f"{kinds}, item_id long, share double")
+    out = texts.drop("text").withColumns({"item_id": F.lit(0).cast("long"), "share": F.lit(0.0)}).where("false")
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).orderBy("item_id", "text").toPandas()
         if len(part):
-            found = _search(texts, part, n_docs, frequencies, kinds)
+            found = _search(texts, part, n_docs, frequencies)
             out = found if passes == 1 else out.unionByName(found)
     return out
 

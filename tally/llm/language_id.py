@@ -7,13 +7,15 @@ language is its prototype, and a text gets the language whose prototype has the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.text_columns import with_text_columns
+
 DIMENSIONS = 1024
 BATCH_LETTERS = 400_000
 UNKNOWN = "und"
@@ -63,8 +65,9 @@ def run_vectors(runs: np.ndarray, dimensions: int) -> np.ndarray:
     return np.roll(letters, 2, 1)[a] * np.roll(letters, 1, 1)[b] * letters[c]
 
 
-def _batches(pdf: pd.DataFrame) -> Iterator[tuple[slice, list[str]]]:
-    texts = [t.lower() if isinstance(t, str) else "" for t in pdf["text"]]
+def _batches(texts: Iterable) -> Iterator[tuple[slice, list[str]]]:
+    """Lower-case texts in batches of about ``BATCH_LETTERS``."""
+    texts = [t.lower() if isinstance(t, str) else "" for t in texts]
     first, size = 0, 0
     for i, t in enumerate(texts):
         if size and size + len(t) > BATCH_LETTERS:
@@ -83,7 +86,7 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> dict[
         total: dict[str, np.ndarray] = {}
         for pdf in batches:
             lang = pdf["lang"].to_numpy()
-            for rows, texts in _batches(pdf):
+            for rows, texts in _batches(pdf["text"]):
                 owner, index, runs = letter_runs(texts)
                 names, of = np.unique(lang[rows].astype(str), return_inverse=True)
                 held = np.bincount(of[owner] * len(runs) + index, minlength=len(names) * len(runs))
@@ -108,23 +111,20 @@ def identify_language(texts: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     to it, 0 at least. A NULL text, one without letters, or no prototypes at all give ``und`` and 0.
     Columns named lang_pred or score are replaced. Ties go to the first language by name."""
     names = sorted(prototypes)
-    others = [c for c in texts.columns if c not in ("text", "lang_pred", "score")]
     matrix = np.stack([prototypes[n] for n in names], 1) if names else np.zeros((DIMENSIONS, 0), np.float32)
 
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for rows, batch in _batches(pdf):
-                owner, index, runs = letter_runs(batch)
-                held = np.bincount(owner * len(runs) + index, minlength=len(batch) * len(runs))
-                vectors = held.reshape(len(batch), -1).astype(np.float32) @ run_vectors(runs, len(matrix))
-                size = np.linalg.norm(vectors, axis=1)
-                found = (size > 0) & bool(names)
-                cosine = vectors @ matrix / np.maximum(size, 1e-9)[:, None]
-                best = cosine.argmax(1) if names else np.zeros(len(batch), int)
-                yield pdf[others].iloc[rows].assign(
-                    lang_pred=[names[b] if f else UNKNOWN for b, f in zip(best, found, strict=True)],
-                    score=np.where(found, cosine.max(1, initial=0).clip(0, 1), 0).astype(float),
-                )
-
-    kinds = [f"{c} {texts.schema[c].dataType.simpleString()}" for c in others] + ["lang_pred string", "score double"]
-    return texts.select(*others, "text").mapInPandas(identify, ", ".join(kinds))
+    def identify(raw: list[bytes]) -> tuple[dict, None]:
+        preds, scores = [], []
+        for _, batch in _batches([r.decode("utf-8", "replace") for r in raw]):
+            owner, index, runs = letter_runs(batch)
+            held = np.bincount(owner * len(runs) + index, minlength=len(batch) * len(runs))
+            vectors = held.reshape(len(batch), -1).astype(np.float32) @ run_vectors(runs, len(matrix))
+            size = np.linalg.norm(vectors, axis=1)
+            found = (size > 0) & bool(names)
+            cosine = vectors @ matrix / np.maximum(size, 1e-9)[:, None]
+            best = cosine.argmax(1) if names else np.zeros(len(batch), int)
+            preds += [names[b] if f else UNKNOWN for b, f in zip(best, found, strict=True)]
+            scores.append(np.where(found, cosine.max(1, initial=0).clip(0, 1), 0).astype(float))
+        return {"lang_pred": preds, "score": np.concatenate(scores)}, None
+
+    return with_text_columns(texts.drop("lang_pred", "score"), identify, "lang_pred string, score double")

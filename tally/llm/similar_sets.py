@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
 from tally.llm.storage import stored
+from tally.llm.text_columns import with_text_columns
 from tally.llm.text_hashing import distinct_shingles, minhashes, set_keys, split_words, text_batches
 
 # Texts compared with each other at once; larger neighbourhoods are cut along every order.
@@ -26,24 +28,20 @@ BLOCK = 256
 def signatures(texts: DataFrame, k: int, orders: int, depth: int, lower: bool) -> DataFrame:
     """(text, ...) -> (..., n_words, n_shingles, node, signature): the distinct ``k``-word shingles
     of each text. ``node`` and ``signature`` are NULL for texts without words."""
-    others = [c for c in texts.columns if c != "text"]
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for first, raw in text_batches(pdf["text"]):
-                words = split_words(raw, lower)
-                doc, h = distinct_shingles(words, k)
-                values = minhashes(doc, h, len(raw), orders * depth).astype(">u2")
-                nodes = set_keys(doc, h, len(raw))
-                yield pdf[others].iloc[first : first + len(raw)].assign(
-                    n_words=words.first_and_count()[1],
-                    n_shingles=np.bincount(doc, minlength=len(raw)),
-                    node=nodes,
-                    signature=[v.tobytes() if n else None for v, n in zip(values, nodes, strict=True)],
-                )
-
-    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in others)
-    return texts.select(*others, "text").mapInPandas(sign, f"{kinds}, n_words long, n_shingles long, node binary, signature binary")
+    def sign(raw: list[bytes]) -> tuple[dict, None]:
+        words = split_words(raw, lower)
+        doc, h = distinct_shingles(words, k)
+        values = minhashes(doc, h, len(raw), orders * depth).astype(">u2")
+        nodes = set_keys(doc, h, len(raw))
+        return {
+            "n_words": words.first_and_count()[1],
+            "n_shingles": np.bincount(doc, minlength=len(raw)),
+            "node": pa.array(nodes, pa.binary()),
+            "signature": pa.array([v.tobytes() if n else None for v, n in zip(values, nodes, strict=True)], pa.binary()),
+        }, None
+
+    return with_text_columns(texts, sign, "n_words long, n_shingles long, node binary, signature binary")
 
 
 def in_order(signed: DataFrame, orders: int, depth: int) -> DataFrame:

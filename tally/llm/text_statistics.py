@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.text_hashing import Words, split_words, text_batches, text_keys
+from tally.llm.text_columns import with_text_columns
+from tally.llm.text_hashing import Words, split_words, text_keys
 
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -80,15 +78,12 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     counts lines with a word that equal an earlier line; n_repeat_words the words inside any run of
     five words that occurs twice or more in the text.
     """
-    others = [c for c in texts.columns if c != "text"]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for first, raw in text_batches(pdf["text"]):
-                yield pdf[others].iloc[first : first + len(raw)].assign(**count_texts(split_words(raw)))[others + list(COUNTS)]
+    def count(raw: list[bytes]) -> tuple[dict, None]:
+        found = count_texts(split_words(raw))
+        return {name: found[name] for name in COUNTS}, None
 
-    kinds = [f"{c} {texts.schema[c].dataType.simpleString()}" for c in others] + [f"{c} long" for c in COUNTS]
-    return texts.select(*others, "text").mapInPandas(count, ", ".join(kinds))
+    return with_text_columns(texts, count, ", ".join(f"{name} long" for name in COUNTS))
 
 
 def ratios() -> dict[str, F.Column]:
