@@ -24,7 +24,7 @@ from tally.llm.text_hashing import encoded, slice_hasher
 from tally.session import run_folder
 
 MATCH, GRAM = 50, 24
-BATCH_BYTES, PART_BYTES = 3_000_000, 24_000_000
+BATCH_BYTES, PART_BYTES = 3_000_000, 4_000_000
 LONGEST_PIECE = 128
 # Stands for a missing id.
 LAST = 2**63 - 1
