@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.decontamination import drop_contaminated
-from tally.llm.jobs import MIX_LEVELS, MIX_WEIGHTS
+from tally.llm.jobs import MIX_WEIGHTS, mix_levels
 from tally.llm.near_dedup import drop_near_duplicates
 from tally.llm.quality_rules import drop_low_quality
 from tally.llm.source_mixing import mix_sources
@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents so that domains, languages and sources meet their weights."""
-    return mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS)
+    return mix_sources(docs, mix_levels(), MIX_WEIGHTS)
 
 
 STAGES = [

@@ -16,15 +16,16 @@ from tally.llm.storage import stored
 from tally.session import run_folder
 from tally.sources.tables import read_table
 
-# How the training mix is weighted: the largest crawl against all other sources, then languages.
-MIX_LEVELS = {
-    "domain": F.when(F.col("source") == "src0", "crawl").otherwise("curated"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
-}
+# Weights of the training mix: the largest crawl against all other sources, then languages.
 MIX_WEIGHTS = {"domain": {"crawl": 0.25, "curated": 0.75}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 
 
+def mix_levels() -> dict[str, Column]:
+    """The tree that the training mix is weighted over."""
+    domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
 def _fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
@@ -53,7 +54,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a training run reads, and in which epochs, to meet the target weights."""
-    mixed = source_mixing.mix_sources(read_table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS)
+    mixed = source_mixing.mix_sources(read_table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS)
     return mixed.select("doc_id", "domain", "lang", "source", "epoch")
 
 

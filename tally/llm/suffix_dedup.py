@@ -24,7 +24,7 @@ from tally.llm.text_hashing import encoded, slice_hasher
 from tally.session import run_folder
 
 MATCH, GRAM = 50, 24
-BATCH_BYTES, PART_BYTES = 3_000_000, 4_000_000
+BATCH_BYTES, PART_BYTES = 3_000_000, 2_000_000
 LONGEST_PIECE = 128
 # Stands for a missing id.
 LAST = 2**63 - 1
@@ -109,9 +109,9 @@ def suffix_order(data: np.ndarray, start: np.ndarray, end: np.ndarray, count: np
     any byte. Of the positions after the last match only those are sorted that others follow from.
     """
     n = len(data)
-    owner_end = np.repeat(end, end - start)
-    change = np.flatnonzero(np.append(data[1:] != data[:-1], True)) + 1
-    turn = change[np.searchsorted(change, np.arange(n), side="right")]
+    owner_end = np.repeat(end.astype(np.int32), end - start)
+    change = np.flatnonzero(np.append(data[1:] != data[:-1], True)).astype(np.int32) + 1
+    turn = np.repeat(change, np.diff(change, prepend=0))
     smaller = (turn < owner_end) & (data[np.minimum(turn, n - 1)] > data)
     rises = np.flatnonzero(smaller)
     after = np.append(rises, n)[np.searchsorted(rises, start + count)]
