@@ -20,13 +20,14 @@ def usable_year(birth_year: Column | str = "birth_year") -> Column:
 def gender_value(gender: Column | str = "gender") -> Column:
     """The gender code read as a number after trimming, so '1', '1.0' and '01' are all 1.0."""
     c = F.col(gender) if isinstance(gender, str) else gender
-    return strip_whitespace(c).try_cast("double")
+    text = strip_whitespace(c)
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def gender_code(gender: Column | str = "gender") -> Column:
     """The gender code as an int; NULL when missing, non-numeric or not whole."""
     v = gender_value(gender)
-    return F.when(v == F.floor(v), v.cast("int"))
+    return F.when(v == F.floor(v), v.try_cast("int"))
 
 
 def start_day(starttime: Column | str = "starttime") -> Column:

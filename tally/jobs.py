@@ -13,6 +13,7 @@ from tally.plans import place_reviews as pr
 from tally.plans import product_reviews as prod
 from tally.plans import review_words as rw
 from tally.plans import trips as tr
+from tally.streaming.jobs import STREAM_JOBS
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -103,10 +104,4 @@ ORDERED = {
 
 
 def all_jobs() -> dict[str, Job]:
-    jobs = dict(BATCH_JOBS)
-    try:
-        from tally.streaming.jobs import STREAM_JOBS
-    except ImportError:
-        STREAM_JOBS = {}
-    jobs.update(STREAM_JOBS)
-    return jobs
+    return BATCH_JOBS | STREAM_JOBS

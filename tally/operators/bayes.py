@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.counting import drop_stop_words, explode_words, word_counts
-from tally.operators.joins import fits_broadcast
 from tally.session import materialize
 
 
@@ -73,8 +72,6 @@ def predict_counts(doc_ids: DataFrame, per_doc: DataFrame, model: Model, doc_id:
     The join with the model carries one row per document and distinct word.
     """
     likelihoods = model.likelihoods.select(label, "word", "log_likelihood")
-    if fits_broadcast(likelihoods):
-        likelihoods = F.broadcast(likelihoods)
     scores = (
         per_doc.select(doc_id, "word", "m")
         .join(likelihoods, "word")

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.joins import fits_broadcast
-
 
 def explode_words(df: DataFrame, keys: Sequence[str], tokens: Column, word: str = "word") -> DataFrame:
     """One row per token with the group keys; a text without tokens gives no row."""
@@ -20,11 +18,9 @@ def explode_words(df: DataFrame, keys: Sequence[str], tokens: Column, word: str
 
 
 def drop_stop_words(words: DataFrame, stop_words: DataFrame, word: str = "word") -> DataFrame:
-    """Anti-join with the stop list: broadcast when its row count is proven small (so the filter
-    runs in the same stage as tokenizing, before any shuffle), shuffled otherwise."""
+    """Anti-join with the stop list. Spark broadcasts a list of ordinary size by its file size, so
+    the filter runs in the same stage as tokenizing."""
     stop = stop_words.select(F.col("word").alias("_stop_word")).filter(F.col("_stop_word").isNotNull())
-    if fits_broadcast(stop):
-        stop = F.broadcast(stop)
     return words.join(stop, words[word] == stop["_stop_word"], "left_anti")
 
 

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from tally.session import materialize
+
 from tally.functions.text import WHITESPACE
 
 # The per-task scan below runs in Python workers. Shipping this module's functions by value lets
@@ -131,7 +133,8 @@ def joined_text_token_counts(
     )
     schema = _schema(key_fields)
 
-    scanned = ordered.mapInPandas(lambda batches: _scan_partition_frames(keys, batches), schema)
+    # Stored, so that counts and edge zones come from the same partitions.
+    scanned = materialize(ordered.mapInPandas(lambda batches: _scan_partition_frames(keys, batches), schema))
     local = scanned.filter(F.col("_kind") == "count").select(*keys, "word", "n")
     zones = scanned.filter(F.col("_kind") != "count").select(*keys, "_part", "_kind", "_items")
     stitched = _stitched_tokens(zones, keys)

@@ -4,6 +4,9 @@ rest.
 For group g and word w: c occurrences in g, C in all other groups, N all words of g, M all words of
 the other groups, V distinct words overall;
 score = ln((c + 1) / (N + V)) - ln((C + 1) / (M + V)).
+
+Within a group the score grows with ratio = (c + 1) / (C + 1), which is exactly equal for words with
+equal scores. Rank by it: the logarithms can differ in their last digit.
 """
 
 from __future__ import annotations
@@ -36,7 +39,8 @@ def log_ratio_scores(counts: DataFrame, group: str, word: str = "word", n: str =
     score = F.ln((F.col(n) + 1) / (F.col("_group_words") + vocabulary)) - F.ln(
         (F.col("_other") + 1) / (F.col("_other_words") + vocabulary)
     )
-    return scored.select(group, word, n, score.alias("score"))
+    ratio = (F.col(n) + 1) / (F.col("_other") + 1)
+    return scored.select(group, word, n, score.alias("score"), ratio.alias("ratio"))
 
 
 def two_sided_scores(sides: DataFrame, word: str = "word") -> DataFrame:
@@ -49,4 +53,4 @@ def two_sided_scores(sides: DataFrame, word: str = "word") -> DataFrame:
     total_b = both.agg(F.sum("b")).scalar()
     vocabulary = both.agg(F.count(F.lit(1))).scalar()
     score = F.ln((F.col("a") + 1) / (total_a + vocabulary)) - F.ln((F.col("b") + 1) / (total_b + vocabulary))
-    return both.select(word, "a", "b", score.alias("score"))
+    return both.select(word, "a", "b", score.alias("score"), ((F.col("a") + 1) / (F.col("b") + 1)).alias("ratio"))

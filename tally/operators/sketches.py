@@ -1,10 +1,7 @@
-"""Distinct counts per group of a joined attribute, estimated with mergeable HyperLogLog sketches.
+"""Distinct counts per group, estimated with HyperLogLog registers.
 
-Rows carry a key (a place id) and a value; the group (a state or sector) comes from a lookup table
-joined on the key. When the lookup side is proven small it is broadcast and values are sketched
-per group directly, so only one small sketch per group and task is shuffled. Otherwise one sketch
-is built per key, only those sketches cross the shuffle to the join, and they are merged per group;
-repeated lookup rows do not change a distinct count.
+Registers are merged by their maximum, so the estimate depends on the values alone and not on how
+Spark deals out or joins the rows. Each task sends one small sketch per group.
 """
 
 from __future__ import annotations
@@ -14,31 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
-
-# log2 of the sketch size: 2^14 buckets, relative standard error about 0.8%.
-LG_CONFIG_K = 14
-# Relative standard deviation asked of Spark's built-in estimator on the broadcast path; it picks
-# 2^14 registers, an actual standard error of about 0.8%.
+# Relative standard deviation asked for; Spark then takes 2^14 registers, an actual error of 0.8%.
 RSD = 0.01
 
 
-def distinct_by_joined_group(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    lookup: DataFrame,
-    lookup_key: str,
-    groups: Sequence[str],
-    name: str,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """*groups, name: estimated distinct ``value`` per group of joined rows."""
-    attributes = lookup.select(F.col(lookup_key).alias("_key"), *groups)
-    if fits_broadcast(lookup, broadcast_max_rows):
-        joined = rows.join(F.broadcast(attributes), rows[key] == attributes["_key"])
-        return joined.groupBy(*groups).agg(F.approx_count_distinct(value, RSD).alias(name))
-    sketches = rows.filter(F.col(value).isNotNull()).groupBy(key).agg(F.hll_sketch_agg(value, LG_CONFIG_K).alias("_sketch"))
-    joined = sketches.join(attributes, sketches[key] == attributes["_key"])
-    merged = joined.groupBy(*groups).agg(F.hll_union_agg("_sketch").alias("_sketch"))
-    return merged.select(*groups, F.hll_sketch_estimate("_sketch").alias(name))
+def approx_distinct(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """*groups, name: estimated number of distinct non-NULL values per group."""
+    return rows.groupBy(*groups).agg(F.approx_count_distinct(value, RSD).alias(name))

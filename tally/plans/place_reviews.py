@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import split_single_space, strip_punctuation, strip_whitespace
-from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
-from tally.operators.sketches import distinct_by_joined_group
+from tally.operators.sketches import approx_distinct
 from tally.operators.topk import top_k
 from tally.session import materialize, run_folder
 from tally.sources.sinks import write_partitioned_csv
@@ -116,16 +115,11 @@ def derived_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def join_places(reviews: DataFrame, places: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner join of reviews with renamed place columns on business_id.
-
-    The places side is broadcast only when its row count is proven under ``broadcast_max_rows``;
-    beyond that the join is shuffled and adaptive execution splits the partition of a place that
-    holds a large share of the reviews.
-    """
+def join_places(reviews: DataFrame, places: DataFrame) -> DataFrame:
+    """Inner join of reviews with renamed place columns on business_id. Spark chooses the join from
+    measured sizes; in a shuffled one adaptive execution splits the partition of a place that holds
+    a large share of the reviews."""
     renamed = rename_place_columns(places)
-    if fits_broadcast(places, broadcast_max_rows):
-        renamed = F.broadcast(renamed)
     return reviews.join(renamed, reviews["business_id"] == renamed["bus_business_id"], "inner")
 
 
@@ -155,8 +149,6 @@ def map_categories(places: DataFrame, category_sectors: DataFrame) -> DataFrame:
         .withColumn("piece", strip_whitespace("piece"))
     )
     mapping = category_sectors.select(F.col("category").alias("piece"), F.col("sector").alias("_mapped"))
-    if fits_broadcast(mapping):
-        mapping = F.broadcast(mapping)
     matched = pieces.join(mapping, "piece", "left")
     first = F.min(F.when(F.col("_mapped").isNotNull(), F.struct("pos", "_mapped")))
     return matched.groupBy("business_id").agg(
@@ -221,8 +213,6 @@ def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
     reviews = read_table(spark, folder, PLACE_REVIEWS).filter(F.col("business_id").isNotNull())
     places = read_table(spark, folder, PLACES)
     ids = places.select(F.col("business_id").alias("_id"))
-    if fits_broadcast(places):
-        ids = F.broadcast(ids)
     return reviews.join(ids, reviews["business_id"] == ids["_id"], "left_anti").select("review_id", "business_id")
 
 
@@ -230,16 +220,13 @@ def duplicate_review_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Review ids on more than one row, with the number of distinct versions among those rows.
 
     Only ids already known to repeat have their full rows compared. The repeated ids are
-    materialized and, when their count is proven small, broadcast to a semi-join in the scan
-    stage, so the texts of unique reviews are never shuffled.
+    materialized, so Spark knows their size when it plans the semi-join with the full rows.
     """
     reviews = read_table(spark, folder, PLACE_REVIEWS).select(*REVIEW_COLUMNS)
     repeated = materialize(
         reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
     )
     ids = repeated.select("review_id")
-    if fits_broadcast(ids):
-        ids = F.broadcast(ids)
     rows = reviews.join(ids, "review_id", "left_semi")
     versions = rows.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_versions"))
@@ -349,16 +336,13 @@ def category_to_sector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stars_by_state_mapped_sector(spark: SparkSession, folder: str) -> DataFrame:
-    """Star histogram per state and sector derived from categories, over all states."""
+    """Star histogram per state and sector derived from categories, over all states. Reviews are
+    counted per place before the one join, so a place with very many reviews is one small row."""
     places = read_table(spark, folder, PLACES)
-    mapped = map_categories(places, read_table(spark, folder, CATEGORY_SECTORS)).select(
-        F.col("business_id").alias("_bid"), F.col("sector").alias("mapped_sector")
-    )
-    master = load_master(spark, folder)
-    if fits_broadcast(places):
-        mapped = F.broadcast(mapped)
-    joined = master.join(mapped, master["bus_business_id"] == mapped["_bid"])
-    return joined.groupBy("state", "mapped_sector", "stars").agg(F.count(F.lit(1)).alias("n"))
+    mapped = map_categories(places, read_table(spark, folder, CATEGORY_SECTORS)).withColumnRenamed("sector", "mapped_sector")
+    listed = places.select("business_id", "state").join(mapped, "business_id")
+    per_place = complete(read_table(spark, folder, PLACE_REVIEWS)).groupBy("business_id", "stars").agg(F.count(F.lit(1)).alias("n"))
+    return per_place.join(listed, "business_id").groupBy("state", "mapped_sector", "stars").agg(F.sum("n").alias("n"))
 
 
 def monthly_star_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,21 +357,26 @@ def monthly_star_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_review_stars_by_place(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean review stars per place next to its published rating."""
-    master = load_master(spark, folder)
-    return master.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("stars").alias("avg_stars"),
-        F.max("business_stars").alias("business_stars"),
+    """Mean review stars per place next to its published rating. Both sides are summed per place
+    before the join; a place listed on several rows counts its reviews once for each."""
+    reviews = complete(read_table(spark, folder, PLACE_REVIEWS)).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars")
+    )
+    places = read_table(spark, folder, PLACES).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("stars").alias("business_stars")
     )
+    n = (F.col("reviews") * F.col("rows")).alias("n")
+    return reviews.join(places, "business_id").select("business_id", n, "avg_stars", "business_stars")
 
 
 def top_places_by_state(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The k most reviewed places per state, ties to the smaller business_id."""
-    master = load_master(spark, folder)
-    counts = master.groupBy("state", "business_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("name").alias("name")
+    """The k most reviewed places per state, ties to the smaller business_id. Reviews are counted
+    per place before the join; a place listed on several rows counts them once for each."""
+    reviews = complete(read_table(spark, folder, PLACE_REVIEWS)).groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"))
+    places = read_table(spark, folder, PLACES).groupBy("state", "business_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("name").alias("name")
     )
+    counts = reviews.join(places, "business_id").withColumn("n", F.col("reviews") * F.col("rows"))
     ranked = top_k(counts, ["state"], [F.col("n").desc(), F.col("business_id").asc()], k)
     return ranked.select("state", "business_id", "name", "n", "rank")
 
@@ -398,12 +387,9 @@ def distinct_reviewers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return master.groupBy("state").agg(F.count_distinct("user_id").alias("n_reviewers"))
 
 
-def approx_distinct_reviewers_by_state(spark: SparkSession, folder: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Estimated distinct reviewers per state from HyperLogLog sketches merged across tasks (or
-    across places when the places table is too large to broadcast)."""
-    reviews = complete(read_table(spark, folder, PLACE_REVIEWS)).select("business_id", "user_id")
-    places = read_table(spark, folder, PLACES)
-    return distinct_by_joined_group(reviews, "business_id", "user_id", places, "business_id", ["state"], "n_reviewers", broadcast_max_rows)
+def approx_distinct_reviewers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per state from HyperLogLog sketches merged across tasks."""
+    return approx_distinct(load_master(spark, folder), ["state"], "user_id", "n_reviewers")
 
 
 def review_votes_by_stars(spark: SparkSession, folder: str) -> DataFrame:

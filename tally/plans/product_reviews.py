@@ -118,7 +118,7 @@ def distinctive_words_by_rating(spark: SparkSession, folder: str, k: int = 10) -
     of word rates; lower-cased words, stop words kept."""
     counts = rating_words(_lines(spark, folder), lower=True)
     scored = log_ratio_scores(counts, "rating")
-    ranked = top_k(scored, ["rating"], [F.col("score").desc(), F.col("word").asc()], k)
+    ranked = top_k(scored, ["rating"], [F.col("ratio").desc(), F.col("word").asc()], k)
     return ranked.select("rating", "word", "score", "rank")
 
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tally.functions.text import strip_punctuation, words
 from tally.operators import bayes
 from tally.operators.counting import drop_stop_words, explode_words, word_counts
-from tally.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
-from tally.operators.sketches import distinct_by_joined_group
+from tally.operators.sketches import approx_distinct
 from tally.operators.joined_text_tokens import joined_text_token_counts
 from tally.operators.scores import two_sided_scores
 from tally.operators.topk import nest_ranked, top_k
@@ -40,23 +39,16 @@ def grouped_word_counts(
     stop_words: DataFrame,
     place_keys: Sequence[str],
     review_keys: Sequence[str] = (),
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """*place_keys, *review_keys, word, n over master rows (complete reviews paired with every
     place row of the same id).
 
-    When the places table is proven small (a bounded row count), it is broadcast and joined to
-    the reviews before tokenizing, and one aggregation follows. Otherwise words are counted per
-    place first and only those counts are shuffled to the join: one row per place and word instead
-    of every review text, with a place holding a large share of the reviews combined map-side.
-    Either way each place row a review pairs with adds the review's counts once.
+    Words are counted per place first and only those counts are joined to the places: one row per
+    place and word instead of every review text, with a place holding a large share of the reviews
+    combined map-side. Each place row a review pairs with adds the review's counts once.
     """
     attributes = places.select(F.col("business_id").alias("_place"), *place_keys)
     keys = [*place_keys, *review_keys]
-    if fits_broadcast(places, broadcast_max_rows):
-        rows = _with_review_keys(complete(reviews), review_keys)
-        master = rows.join(F.broadcast(attributes), rows["business_id"] == attributes["_place"])
-        return word_counts(master, keys, review_words(), stop_words)
     rows = _with_review_keys(complete(reviews), review_keys)
     per_place = word_counts(rows, ["business_id", *review_keys], review_words(), stop_words)
     joined = per_place.join(attributes, per_place["business_id"] == attributes["_place"])
@@ -162,13 +154,11 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_words_by_sector(spark: SparkSession, folder: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Estimated vocabulary size of non-stop words per sector from HyperLogLog sketches; no
-    per-word shuffle (see ``operators.sketches``)."""
-    reviews = complete(read_table(spark, folder, PLACE_REVIEWS, spread_rows=True))
-    tokens = drop_stop_words(explode_words(reviews, ["business_id"], review_words()), read_table(spark, folder, STOP_WORDS))
-    places = read_table(spark, folder, PLACES)
-    return distinct_by_joined_group(tokens, "business_id", "word", places, "business_id", ["sector"], "n_words", broadcast_max_rows)
+def approx_distinct_words_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated vocabulary size of non-stop words per sector from HyperLogLog sketches. Reviews get
+    their sector before they are split into words; no word is shuffled."""
+    words = explode_words(load_master(spark, folder, spread_rows=True), ["sector"], review_words())
+    return approx_distinct(drop_stop_words(words, read_table(spark, folder, STOP_WORDS)), ["sector"], "word", "n_words")
 
 
 def approx_top_words_by_sector(spark: SparkSession, folder: str, k: int = TOP_K, error: float = 0.001) -> DataFrame:
@@ -195,8 +185,8 @@ def five_vs_one_star_words(spark: SparkSession, folder: str, k: int = 25) -> Dat
         F.sum(F.when(F.col("stars") == 1, F.col("n")).otherwise(0)).alias("b"),
     )
     scored = two_sided_scores(sides).withColumn("_all", F.lit(1))
-    high = top_k(scored, ["_all"], [F.col("score").desc(), F.col("word").asc()], k).withColumn("side", F.lit("5"))
-    low = top_k(scored, ["_all"], [F.col("score").asc(), F.col("word").asc()], k).withColumn("side", F.lit("1"))
+    high = top_k(scored, ["_all"], [F.col("ratio").desc(), F.col("word").asc()], k).withColumn("side", F.lit("5"))
+    low = top_k(scored, ["_all"], [F.col("ratio").asc(), F.col("word").asc()], k).withColumn("side", F.lit("1"))
     return high.unionByName(low).select("side", "word", "score", "rank")
 
 

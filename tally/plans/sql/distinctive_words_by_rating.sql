@@ -16,9 +16,9 @@ WITH parsed AS (
     SELECT word, sum(c) AS wt FROM counts GROUP BY word
 ), scored AS (
     SELECT counts.rating, counts.word,
-           ln((c + 1) / (big_n + v)) - ln((wt - c + 1) / (total - big_n + v)) AS score
+           ln((c + 1) / (big_n + v)) - ln((wt - c + 1) / (total - big_n + v)) AS score, (c + 1) / (wt - c + 1) AS ratio
     FROM counts JOIN totals USING (rating) JOIN word_totals USING (word) CROSS JOIN overall
 ), ranked AS (
-    SELECT *, CAST(row_number() OVER (PARTITION BY rating ORDER BY score DESC, word ASC) AS INTEGER) AS rank FROM scored
+    SELECT *, CAST(row_number() OVER (PARTITION BY rating ORDER BY ratio DESC, word ASC) AS INTEGER) AS rank FROM scored
 )
 SELECT rating, word, CAST(score AS DOUBLE) AS score, rank FROM ranked WHERE rank <= 10

@@ -16,11 +16,11 @@ WITH complete AS (
 ), totals AS (
     SELECT sum(a) AS big_a, sum(b) AS big_b, count(*) AS v FROM both_sides
 ), scored AS (
-    SELECT word, ln((a + 1) / (big_a + v)) - ln((b + 1) / (big_b + v)) AS score FROM both_sides CROSS JOIN totals
+    SELECT word, ln((a + 1) / (big_a + v)) - ln((b + 1) / (big_b + v)) AS score, (a + 1) / (b + 1) AS ratio FROM both_sides CROSS JOIN totals
 ), high AS (
-    SELECT '5' AS side, word, score, CAST(row_number() OVER (ORDER BY score DESC, word ASC) AS INTEGER) AS rank FROM scored
+    SELECT '5' AS side, word, score, CAST(row_number() OVER (ORDER BY ratio DESC, word ASC) AS INTEGER) AS rank FROM scored
 ), low AS (
-    SELECT '1' AS side, word, score, CAST(row_number() OVER (ORDER BY score ASC, word ASC) AS INTEGER) AS rank FROM scored
+    SELECT '1' AS side, word, score, CAST(row_number() OVER (ORDER BY ratio ASC, word ASC) AS INTEGER) AS rank FROM scored
 )
 SELECT side, word, CAST(score AS DOUBLE) AS score, rank FROM high WHERE rank <= 25
 UNION ALL SELECT side, word, CAST(score AS DOUBLE) AS score, rank FROM low WHERE rank <= 25

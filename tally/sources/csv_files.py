@@ -1,10 +1,8 @@
 """Delimited text files: header CSV with inferred types, quote-aware string CSV, and positional
 field extraction from raw lines.
 
-The inferring readers keep Spark's defaults (no multi-line records), as files exported without
-quoting are read; a record whose text spans lines then breaks into partial rows, which the
-completeness filter of the review analyses drops. Multi-line files cannot be split across tasks,
-so multi-line parsing is only switched on where quoted fields require it.
+Fields may be quoted, with quotes doubled inside, and may then hold separators and line breaks. Files
+with such fields can't be split across tasks; keep them at a size that one task can read.
 """
 
 from __future__ import annotations
@@ -16,17 +14,18 @@ from tally.functions.text import field_from_end
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Header CSV; column names from the header, types inferred (one extra pass over the file)."""
-    return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+    """Header CSV; column names from the header, types inferred (one extra pass over the file).
+    A quoted empty field is an empty text, a blank one is NULL."""
+    empty = "\u0000"
+    table = spark.read.csv(path, header=True, inferSchema=True, sep=sep, quote='"', escape='"', multiLine=True, emptyValue=empty)
+    texts = {name: F.when(F.col(name) == empty, "").otherwise(F.col(name)) for name, kind in table.dtypes if kind == "string"}
+    return table.withColumns(texts)
 
 
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Header CSV read by column name with quoted, doubled-quote and multi-line fields honoured;
     every value stays text and a blank field is the empty string, not NULL."""
-    return spark.read.csv(
-        path, header=True, inferSchema=False, sep=sep, quote='"', escape='"', multiLine=True,
-        nullValue="\u0000", emptyValue="",
-    )
+    return spark.read.csv(path, header=True, sep=sep, quote='"', escape='"', multiLine=True).na.fill("")
 
 
 def read_lines_skipping_header(spark: SparkSession, path: str) -> DataFrame:

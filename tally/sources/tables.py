@@ -32,24 +32,13 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one input table. Column pruning and filters reach the parquet scan.
 
-    With ``spread_rows`` the rows are spread over the cluster when the scan yields too few tasks
-    (see ``spread``); used before per-row text work such as tokenizing.
+    A table stored as one file with one row group is scanned by a single task. Where that is too
+    few for per-row text work (``spread_rows``), set ``spark.tally.spreadRows`` to the number of
+    partitions that such input is dealt out to; without the setting nothing is shuffled.
     """
     df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's task slots when the scan yields fewer splits than
-    there are slots (a small table stored as one row group is read by a single task).
-
-    Large inputs already have more splits than slots and pass through without a shuffle. The
-    check reads the planned partition count only; it runs no job.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = spark.conf.get("spark.tally.spreadRows", None) if spread_rows else None
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

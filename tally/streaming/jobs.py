@@ -93,10 +93,11 @@ def stream_first_ride_per_day_watermarked(
 ) -> DataFrame:
     """Earliest trip per day with a lateness limit. Trips arriving later than ``lateness`` behind
     the latest start time seen are dropped; a day is emitted once the watermark passes its end, so
-    days still open are held back and the state stays bounded."""
+    days still open are held back and the state stays bounded. Times are read as UTC, whose midnights
+    the windows are cut at, whatever the session's time zone."""
     base = resolve_folder(spark, "stream_first_ride_per_day_watermarked", run)
     parts = _first_ride_parts(_trips(spark, folder, max_files_per_trigger)).withColumn(
-        "ts", F.try_to_timestamp(F.concat_ws(" ", "day", F.substr("time", F.lit(1), F.lit(8))))
+        "ts", F.try_to_timestamp(F.concat("day", F.lit(" "), F.substr("time", F.lit(1), F.lit(8)), F.lit("+00:00")))
     )
     firsts = (
         parts.withWatermark("ts", lateness)

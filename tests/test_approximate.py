@@ -54,21 +54,20 @@ def close_count(estimate, exact):
     return abs(estimate - exact) <= (2 if exact < 40 else 0.05 * exact)
 
 
-@pytest.mark.parametrize("broadcast_max_rows", [1_000_000, 0])
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_distinct_estimates(spark, request, folder_name, broadcast_max_rows):
+def test_distinct_estimates(spark, request, folder_name):
     """Both plans: places broadcast, and per-place sketches merged after a shuffled join."""
     folder = request.getfixturevalue(folder_name)
     exact = {r.state: r.n_reviewers for r in place_reviews.distinct_reviewers_by_state(spark, folder).collect()}
     approx = {
         r.state: r.n_reviewers
-        for r in place_reviews.approx_distinct_reviewers_by_state(spark, folder, broadcast_max_rows).collect()
+        for r in place_reviews.approx_distinct_reviewers_by_state(spark, folder).collect()
     }
     assert set(exact) == set(approx)
     assert all(close_count(approx[s], exact[s]) for s in exact)
     words = {r.sector: len(r.counts) for r in review_words.word_count_map_by_sector(spark, folder).collect()}
     estimates = {
-        r.sector: r.n_words for r in review_words.approx_distinct_words_by_sector(spark, folder, broadcast_max_rows).collect()
+        r.sector: r.n_words for r in review_words.approx_distinct_words_by_sector(spark, folder).collect()
     }
     assert set(words) == set(estimates)
     assert all(close_count(estimates[s], words[s]) for s in words)

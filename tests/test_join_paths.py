@@ -1,24 +1,33 @@
-"""The shuffled plans used for large places tables give the same rows as the broadcast plans."""
+"""Results do not depend on which join Spark chooses."""
+
+import pytest
 
 from tally.plans import place_reviews, review_words
-from tally.sources.tables import read_table
 
 from .compare import assert_same_rows, spark_rows
 
+JOBS = [
+    review_words.top_words_by_sector_stars,
+    review_words.approx_distinct_words_by_sector,
+    place_reviews.review_business_master,
+    place_reviews.avg_review_stars_by_place,
+    place_reviews.top_places_by_state,
+    place_reviews.approx_distinct_reviewers_by_state,
+]
+
 
-def test_word_counts_per_place_then_join(spark, odd):
-    reviews = read_table(spark, odd, "place_reviews")
-    places = read_table(spark, odd, "places")
-    stop = read_table(spark, odd, "stop_words")
-    for keys, review_keys in ((["sector"], ["stars"]), (["city", "state"], [])):
-        small = review_words.grouped_word_counts(reviews, places, stop, keys, review_keys, broadcast_max_rows=10**6)
-        large = review_words.grouped_word_counts(reviews, places, stop, keys, review_keys, broadcast_max_rows=0)
-        assert_same_rows(spark_rows(large), spark_rows(small))
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_same_rows_without_broadcasts(spark, odd, job):
+    broadcast = spark_rows(job(spark, odd))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_rows(spark_rows(job(spark, odd)), broadcast)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_master_join_without_broadcast(spark, odd):
-    reviews = place_reviews.complete(read_table(spark, odd, "place_reviews"))
-    places = read_table(spark, odd, "places")
-    small = place_reviews.join_places(reviews, places, broadcast_max_rows=10**6)
-    large = place_reviews.join_places(reviews, places, broadcast_max_rows=0)
-    assert_same_rows(spark_rows(large), spark_rows(small))
+@pytest.mark.parametrize("job", [place_reviews.avg_review_stars_by_place, place_reviews.top_places_by_state])
+def test_reviews_are_counted_before_the_join(spark, odd, job):
+    plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join Inner") :]
+    assert below_join.count("Aggregate") == 2
