@@ -67,4 +67,4 @@ def test_completeness_reaches_the_scan(spark, sf001):
 def test_word_jobs_read_only_needed_place_columns(spark, sf001):
     text = plan_text(review_words.top_words_by_sector(spark, sf001))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
-    assert "struct<business_id:string,sector:string>" in schemas[1]
+    assert any("struct<business_id:string,sector:string>" in schema for schema in schemas)

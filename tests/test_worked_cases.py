@@ -163,13 +163,13 @@ def test_literal_review_length_counts_single_space_tokens(spark):
     assert rows == {"r1": (3, ["a", "", "b"]), "r2": (1, [""]), "r3": (3, ["x\ty", "", "z"])}
 
 
-def test_multi_line_records_split_only_without_multi_line_parsing(spark):
+def test_multi_line_records_stay_whole(spark):
     from tally.sources.csv_files import read_csv_inferred, read_csv_strings
 
     folder = tempfile.mkdtemp(prefix="tally-csv-")
     path = os.path.join(folder, "reviews.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('review_id,text,stars\n1,"first line\nsecond line",5\n')
-    assert read_csv_inferred(spark, path).count() == 2
+    assert [tuple(r) for r in read_csv_inferred(spark, path).collect()] == [(1, "first line\nsecond line", 5)]
     rows = read_csv_strings(spark, path).collect()
     assert [tuple(r) for r in rows] == [("1", "first line\nsecond line", "5")]
