@@ -162,7 +162,8 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     ranges = archives.where("size > 0").select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # A number keeps adaptive execution from merging ranges, whose rows are tiny and whose files aren't.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, RECORD)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
