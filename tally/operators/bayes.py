@@ -4,25 +4,29 @@ For label c and word w of the vocabulary V:
 log_prior(c) = ln(documents of c / all documents),
 log_likelihood(c, w) = ln((occurrences of w in documents of c + 1) / (word occurrences in c + |V|)).
 
-The model has one row per label and vocabulary word. Labels form a small class set, so each
-vocabulary word carries the list of labels (a scalar subquery) and explodes it: no cross join and
-no per-label pass over the data.
+The model has one row per vocabulary word with the scores of all labels side by side, so applying it
+costs one join row per document and word. Labels are a small set of classes; only they and their
+totals come to the driver.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.counting import drop_stop_words, explode_words, word_counts
+from tally.operators.counting import drop_stop_words
 from tally.session import materialize
 
 
 class Model(NamedTuple):
-    likelihoods: DataFrame  # label, word, log_prior, log_likelihood
-    priors: DataFrame  # label, log_prior
+    words: DataFrame  # word, scores: one log-likelihood per label, in the order of ``priors``
+    priors: dict  # label: log_prior
+    label: str
+    label_type: str
 
 
 def label_counts(docs: DataFrame, label: str) -> DataFrame:
@@ -34,53 +38,42 @@ def fit_counts(counts: DataFrame, doc_counts: DataFrame, label: str) -> Model:
     """Fit from word counts (label, word, n) and document counts (label, n_docs)."""
     counts = materialize(counts.select(label, "word", "n"))
     words_per_label = counts.groupBy(label).agg(F.sum("n").alias("n_words"))
-    stats = materialize(doc_counts.join(words_per_label, label, "left").na.fill(0, ["n_words"]))
-    all_docs = stats.agg(F.sum("n_docs")).scalar()
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    labels = stats.agg(F.collect_list(F.struct(F.col(label).alias("c"), "n_docs", "n_words"))).scalar()
-    per_word = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct(label, "n"))).alias("_n"))
-    expanded = per_word.select("word", "_n", F.explode(labels).alias("_l"))
-    occurrences = F.coalesce(F.element_at(F.col("_n"), F.col("_l.c")), F.lit(0))
-    likelihoods = expanded.select(
-        F.col("_l.c").alias(label),
-        "word",
-        F.ln(F.col("_l.n_docs") / all_docs).alias("log_prior"),
-        F.ln((occurrences + 1) / (F.col("_l.n_words") + vocabulary)).alias("log_likelihood"),
-    )
-    priors = stats.select(label, F.ln(F.col("n_docs") / all_docs).alias("log_prior"))
-    return Model(likelihoods, priors)
-
-
-def fit(docs: DataFrame, label: str, tokens: Column, stop_words: DataFrame | None = None) -> Model:
-    """Fit from labelled documents (one row each, repeats counted)."""
-    return fit_counts(word_counts(docs, [label], tokens, stop_words), label_counts(docs, label), label)
-
-
-def doc_word_counts(docs: DataFrame, doc_id: str, label: str, tokens: Column, stop_words: DataFrame | None = None) -> DataFrame:
-    """doc_id, label, word, m: occurrences of each word in each document."""
-    exploded = explode_words(docs, [doc_id, label], tokens)
-    if stop_words is not None:
-        exploded = drop_stop_words(exploded, stop_words)
-    return exploded.groupBy(doc_id, label, "word").agg(F.count(F.lit(1)).alias("m"))
-
-
-def predict_counts(doc_ids: DataFrame, per_doc: DataFrame, model: Model, doc_id: str, label: str) -> DataFrame:
-    """doc_id, predicted: the label maximizing log_prior plus the summed log-likelihoods of the
-    document's word occurrences (``per_doc``: doc_id, word, m); ties to the smaller label. A
-    document without model words gets the label with the largest prior.
-
-    The join with the model carries one row per document and distinct word.
-    """
-    likelihoods = model.likelihoods.select(label, "word", "log_likelihood")
-    scores = (
-        per_doc.select(doc_id, "word", "m")
-        .join(likelihoods, "word")
-        .groupBy(doc_id, label)
-        .agg(F.sum(F.col("m") * F.col("log_likelihood")).alias("_s"))
-        .join(model.priors, label)
-        .select(doc_id, label, (F.col("_s") + F.col("log_prior")).alias("_score"))
-    )
-    best = scores.groupBy(doc_id).agg(F.max(F.struct("_score", (-F.col(label)).alias("_neg"))).alias("_b"))
-    fallback = model.priors.agg(F.max(F.struct("log_prior", (-F.col(label)).alias("_neg")))).scalar()
-    joined = doc_ids.select(doc_id).join(best, doc_id, "left")
-    return joined.select(doc_id, (-F.coalesce(F.col("_b._neg"), fallback["_neg"])).alias("predicted"))
+    labels = doc_counts.join(words_per_label, label, "left").na.fill(0, ["n_words"]).orderBy(label).collect()
+    all_docs = sum(row["n_docs"] for row in labels)
+    vocabulary = counts.agg(F.count_distinct("word")).first()[0]
+
+    def log_likelihood(row) -> Column:
+        occurrences = F.coalesce(F.sum(F.when(F.col(label) == row[label], F.col("n"))), F.lit(0))
+        return F.ln((occurrences + 1) / (row["n_words"] + vocabulary))
+
+    scores = F.array(*map(log_likelihood, labels)).cast("array<double>")
+    priors = {row[label]: math.log(row["n_docs"] / all_docs) for row in labels}
+    return Model(counts.groupBy("word").agg(scores.alias("scores")), priors, label, counts.schema[label].dataType.simpleString())
+
+
+def likelihoods(model: Model) -> DataFrame:
+    """label, word, log_prior, log_likelihood: one row per label and vocabulary word."""
+    rows = [F.struct(F.lit(c), F.lit(prior), F.col("scores")[i]) for i, (c, prior) in enumerate(model.priors.items())]
+    kind = f"array<struct<{model.label}:{model.label_type},log_prior:double,log_likelihood:double>>"
+    return model.words.select("word", F.inline(F.array(*rows).cast(kind))).select(model.label, "word", "log_prior", "log_likelihood")
+
+
+def doc_word_counts(docs: DataFrame, keys: Sequence[str], tokens: Column, stop_words: DataFrame) -> DataFrame:
+    """*keys, word, m: occurrences of each word in each document, and one row with a NULL word per
+    document, so that those without words are still there."""
+    exploded = docs.select(*keys, F.explode_outer(F.concat(tokens, F.array(F.lit(None).cast("string")))).alias("word"))
+    return drop_stop_words(exploded, stop_words).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("m"))
+
+
+def predict_counts(per_doc: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
+    """*keys, predicted: the label maximizing log_prior plus the summed log-likelihoods of the
+    document's word occurrences (``per_doc`` as from ``doc_word_counts``); ties to the smaller label.
+    A document without model words gets the label with the largest prior."""
+    sums = [
+        (F.coalesce(F.sum(F.col("m") * F.col("scores")[i]), F.lit(0.0)) + prior).alias(f"_s{i}")
+        for i, prior in enumerate(model.priors.values())
+    ]
+    scored = per_doc.join(model.words, "word", "left").groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sums)
+    ranked = F.array(*[F.struct(F.col(f"_s{i}").alias("score"), F.lit(-c).alias("negative")) for i, c in enumerate(model.priors)])
+    best = F.array_max(ranked.cast(f"array<struct<score:double,negative:{model.label_type}>>"))
+    return scored.select(*keys, (-best["negative"]).alias("predicted"))

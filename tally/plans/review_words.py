@@ -8,6 +8,7 @@ ties to the smaller word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,15 +163,18 @@ def approx_distinct_words_by_sector(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_top_words_by_sector(spark: SparkSession, folder: str, k: int = TOP_K, error: float = 0.001) -> DataFrame:
-    """Top non-stop words per sector with an estimated count ``est`` whose error may be up to
-    ``error`` times the sector's word occurrences.
+    """Top non-stop words per sector with an estimated count ``est``, off by at most ``error`` times
+    the sector's word occurrences.
 
-    The counts come from a map-side combined aggregate, so each task ships one row per sector and
-    word and the top-k is cut per task before the final shuffle. That makes the exact count as
-    cheap as a sketch here, and ``est`` is exact (error 0, inside any allowed bound).
+    Each task keeps one frequent-items sketch per sector; only sketches are shuffled, whatever the
+    vocabulary. A sketch of m counters is off by at most 3.5 / m of all occurrences.
     """
-    ranked = rank(place_word_counts(spark, folder, ["sector"]), ["sector"], k)
-    return ranked.select("sector", "word", F.col("n").alias("est"), "rank")
+    words = explode_words(load_master(spark, folder, spread_rows=True), ["sector"], review_words())
+    words = drop_stop_words(words, read_table(spark, folder, STOP_WORDS))
+    counters = max(k, math.ceil(3.5 / error))
+    found = words.groupBy("sector").agg(F.expr(f"approx_top_k(word, {k}, {counters})").alias("found"))
+    listed = found.select("sector", F.inline("found")).select("sector", F.col("item").alias("word"), F.col("count").alias("n"))
+    return rank(listed, ["sector"], k).select("sector", "word", F.col("n").alias("est"), "rank")
 
 
 def five_vs_one_star_words(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
@@ -197,25 +201,22 @@ def _training_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_star_model(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes model of review stars from the non-stop words of complete reviews."""
     reviews = _training_reviews(spark, folder).select("stars", "text")
-    return bayes.fit(reviews, "stars", review_words(), read_table(spark, folder, STOP_WORDS)).likelihoods
+    counts = word_counts(reviews, ["stars"], review_words(), read_table(spark, folder, STOP_WORDS))
+    return bayes.likelihoods(bayes.fit_counts(counts, bayes.label_counts(reviews, "stars"), "stars"))
 
 
 def predict_review_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete review's stars predicted by the model trained on all complete reviews.
 
-    Rows get an id and are materialized once, so repeated reviews stay separate rows and the ids
-    survive a recomputation. Words are counted per review once; the model is fitted from those
-    counts and applied to them.
+    Reviews are read and split into words once. Only their word counts are stored, without texts; the
+    model is fitted from them and applied to them. A row number keeps repeated reviews apart.
     """
-    stop = read_table(spark, folder, STOP_WORDS)
-    reviews = materialize(
-        _training_reviews(spark, folder).select("review_id", "stars", "text").withColumn("_doc", F.monotonically_increasing_id())
-    )
-    per_doc = materialize(bayes.doc_word_counts(reviews, "_doc", "stars", review_words(), stop))
-    counts = per_doc.groupBy("stars", "word").agg(F.sum("m").alias("n"))
-    model = bayes.fit_counts(counts, bayes.label_counts(reviews, "stars"), "stars")
-    predicted = bayes.predict_counts(reviews, per_doc, model, "_doc", "stars")
-    return reviews.join(predicted, "_doc").select("review_id", "stars", "predicted")
+    keys = ["_doc", "review_id", "stars"]
+    reviews = _training_reviews(spark, folder).withColumn("_doc", F.monotonically_increasing_id())
+    per_doc = materialize(bayes.doc_word_counts(reviews, keys, review_words(), read_table(spark, folder, STOP_WORDS)))
+    counts = per_doc.where("word is not null").groupBy("stars", "word").agg(F.sum("m").alias("n"))
+    model = bayes.fit_counts(counts, bayes.label_counts(per_doc.where("word is null"), "stars"), "stars")
+    return bayes.predict_counts(per_doc, keys, model).drop("_doc")
 
 
 def top_words_concat_compat(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
