@@ -28,15 +28,25 @@ def _distinct_words(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (key >> np.uint64(48)).astype(np.int64), (key << np.uint64(16)).view(np.int64)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Weights of a logistic model; the last one belongs to a constant feature."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic model, by Newton's method; the last one belongs to a constant feature."""
     x = np.column_stack([x, np.ones(len(x), np.float32)]).astype(np.float32)
-    w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
-    rate = 4 / max(float((x**2).sum(1).mean()), 1.0)
+    n, w = max(len(x), 1), np.zeros(x.shape[1], np.float32)
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.logaddexp(0, (1 - 2 * y) * (x @ w)).sum() / n + penalty / 2 * (w @ w))
+
+    now = loss(w)
     for _ in range(steps):
-        slope = x.T @ (y - probability(x, w)) / max(len(x), 1) - penalty * w
-        speed = 0.95 * speed + rate * slope
-        w = w + speed
+        p = probability(x, w)
+        slope = x.T @ (y - p) / n - penalty * w
+        curve = (x.T * (p * (1 - p))) @ x / n + penalty * np.eye(len(w))
+        step = np.linalg.solve(curve, slope).astype(np.float32)
+        while (then := loss(w + step)) > now and np.abs(step).max() > 1e-4:
+            step /= 2
+        w, before, now = w + step, now, then
+        if before - now < 1e-7:
+            break
     return w
 
 
