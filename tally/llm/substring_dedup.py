@@ -2,7 +2,8 @@
 
 Paragraphs are the lines of a text. Their word shingles get MinHash signatures in bands; paragraphs
 that collide in a band are compared by exact Jaccard similarity, and connected paragraphs form a
-cluster of which only the first stays.
+cluster of which only the first stays. Passages that repeat inside longer lines, or with other line
+breaks, are then cut out of what is left.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
+from tally.llm.repeated_passages import drop_repeated_passages
 from tally.llm.similar_sets import exact_links, signatures
 from tally.llm.storage import stored
 
@@ -34,8 +36,9 @@ def drop_repeated_paragraphs(
     percent of their union; equal sets always do, others are found with probability ``recall`` or
     more. Of each cluster the paragraph in the document with the smallest id stays, the earliest
     one within it; documents without an id come last. Paragraphs with fewer than ``k`` words are
-    left alone. All other text keeps its order and line breaks. NULL texts stay NULL with zero
-    paragraphs. Rows repeated with the same id count as separate documents. Columns of ``docs``
+    left alone. After that, word sequences of 31 or more words that an earlier document also has are
+    cut out of their lines; each counts as one more in n_removed. All other text keeps its order and line
+    breaks. NULL texts stay NULL with zero paragraphs. Rows repeated with the same id count as separate documents. Columns of ``docs``
     named n_paragraphs or n_removed are replaced.
     """
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
@@ -70,12 +73,13 @@ def drop_repeated_paragraphs(
     )
     kept = F.filter(lines, lambda line, i: ~F.col("_flags")[i]["drop"])
     removed = F.size(F.filter("_flags", lambda flag: flag["drop"]))
-    return (
+    left = (
         rows.join(flags.withColumnRenamed("row", "_row"), "_row", "left")
         .withColumns({
             "n_paragraphs": F.coalesce(F.size("_flags"), F.lit(0)),
             "n_removed": F.coalesce(removed, F.lit(0)),
             text_column: F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col(text_column)),
         })
-        .select(*[c for c in docs.columns if c not in ("n_paragraphs", "n_removed")], "n_paragraphs", "n_removed")
+        .select("_row", *[c for c in docs.columns if c not in ("n_paragraphs", "n_removed")], "n_paragraphs", "n_removed")
     )
+    return drop_repeated_passages(stored(left, "distinct_lines"), "_row", id_column, text_column, "n_removed").drop("_row")

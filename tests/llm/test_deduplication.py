@@ -91,6 +91,18 @@ def test_paragraphs_keep_their_first_occurrence(spark):
     }
 
 
+def test_passages_inside_longer_lines_are_cut_out(spark):
+    """A made-up passage of 60 words in the middle of long lines, once with other line breaks."""
+    own = [" ".join(f"own{d}x{i}" for i in range(160)) for d in range(6)]
+    passage = [f"Word{i}" for i in range(60)]
+    wrapped = "\n".join(" ".join(passage[i : i + 7]) for i in range(0, 60, 7))
+    docs = [(2, f"{own[0]} {' '.join(passage)} {own[1]}"), (1, f"{own[2]} {' '.join(passage).lower()} {own[3]}"), (3, f"{own[4]}\n{wrapped}\n{own[5]}"), (4, " ".join(passage[:20]) + " é")]
+    left = drop_repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in left.collect()} == {
+        1: (docs[1][1], 0), 2: (f"{own[0]} {own[1]}", 1), 3: (f"{own[4]}\n{own[5]}", 1), 4: (docs[3][1], 0),
+    }
+
+
 def test_bands_reach_the_recall():
     n = bands_for(0.8, 0.995)
     assert 1 - (1 - 0.8**3) ** n >= 0.995 > 1 - (1 - 0.8**3) ** (n - 1)
