@@ -3,7 +3,8 @@
 Benchmark items and documents are cut into short overlapping passages with TF-IDF weights. A
 randomised singular value decomposition over both gives latent coordinates. Every passage of every
 document is compared with the items' passages by cosine; what is close enough is checked by the
-longest common subsequence of words, and looser matches also by the item's answer.
+longest common subsequence of words, and looser matches also by the item's answer. Items shorter than
+a passage are also looked up by their rarest words.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ FIT_DOCS = 4_000
 # Items searched for in one pass: about 50 MB of coordinates at most in each task.
 ITEMS_PER_PASS = 10_000
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_WORDS = 0.8, 0.55, 5
+# Items from this many words up to a window are also searched by their rarest words.
+SHORTEST = 5
 
 
 def _words(raw: list[bytes]) -> Words:
@@ -180,6 +183,41 @@ def holds_item(item: list[int], answer: list[int], region: list[int]) -> float:
     return 0.0
 
 
+def slack_of(size: int) -> int:
+    """Words by which a match of an item of ``size`` words may be longer at either end."""
+    return 3 + size // 5
+
+
+def least_common(size: int) -> int:
+    """Fewest words of an item of ``size`` words that a match has."""
+    return int(np.ceil(PARAPHRASE_SHARE * size - 1e-9))
+
+
+def rare_places(item: list[int], idf: np.ndarray) -> list[int]:
+    """Places of the item's rarest words, so many that every match has one of them."""
+    rare_first = sorted(range(len(item)), key=lambda i: -idf[item[i] >> 48])
+    return rare_first[: len(item) - least_common(len(item)) + 1]
+
+
+def places_of_item(item: list[int], places: list[int], slack: int, hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Where in ``hashes`` the item may start: one of the words at ``places`` stands where it should,
+    and enough of the others are near. ``order`` sorts ``hashes``."""
+    wanted = np.array(item, np.uint64)
+    lows = []
+    for i in places:
+        a = np.searchsorted(hashes, wanted[i], sorter=order)
+        b = np.searchsorted(hashes, wanted[i], "right", sorter=order)
+        lows.append(order[a:b] - i)
+    low = np.unique(np.concatenate(lows))
+    near = np.arange(-slack, len(item) + slack)
+    found = [low[:0]]
+    for part in np.array_split(low, len(low) // 10_000 + 1):
+        region = hashes[np.clip(part[:, None] + near, 0, len(hashes) - 1)]
+        common = sum((region == w).any(1).astype(int) for w in wanted)
+        found.append(part[common >= least_common(len(item))])
+    return np.concatenate(found)
+
+
 def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.ndarray) -> DataFrame:
     idf = np.log((n_docs + 1) / (frequencies + 1)).astype(np.float32) + 0.05
     raw = [encoded(t) for t in items["text"]]
@@ -198,6 +236,8 @@ def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.
     target = wanted.vectors(np.arange(len(wanted.doc)), basis)
     target /= np.maximum(np.linalg.norm(target, axis=1, keepdims=True), 1e-9)
     item_of = wanted.doc
+    # The words around an item shorter than a window can hide it there, so it is searched by its words.
+    short = [(i, rare_places(numbers[i], idf)) for i in np.flatnonzero((counts >= SHORTEST) & (counts < WINDOW)).tolist()]
 
     def search(raw: list[bytes]) -> tuple[dict, list[int]]:
         words = _words(raw)
@@ -206,6 +246,18 @@ def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.
         # A window's TF-IDF cosine with any item is at most the root of this share.
         chosen = np.flatnonzero(found.own >= COSINE**2)
         best: dict[tuple[int, int], float] = {}
+
+        def judge(doc: int, item: int, low: int) -> None:
+            """Look for the item around the word ``low`` of a text."""
+            if best.get((doc, item), 0) >= COPY_SHARE:
+                return
+            size = len(numbers[item])
+            slack = slack_of(size)
+            region = words.hash[max(first[doc], low - slack) : max(0, min(first[doc] + count[doc], low + size + slack))].tolist()
+            share = holds_item(numbers[item], answers[item], region)
+            if share > best.get((doc, item), 0):
+                best[doc, item] = share
+
         for part in np.array_split(chosen, len(chosen) // 2000 + 1):
             x = found.vectors(part, basis)
             x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
@@ -215,16 +267,14 @@ def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.
             i = part[near[i]]
             close = exact_cosine(found, i, wanted, j) >= COSINE
             for i, j in zip(i[close].tolist(), j[close].tolist(), strict=True):
-                doc, item = int(found.doc[i]), int(item_of[j])
-                if best.get((doc, item), 0) >= COPY_SHARE:
-                    continue
-                size = len(numbers[item])
-                slack = 3 + size // 5
-                low = int(found.first[i]) - int(offset[j])
-                region = words.hash[max(first[doc], low - slack) : min(first[doc] + count[doc], low + size + slack)].tolist()
-                share = holds_item(numbers[item], answers[item], region)
-                if share > best.get((doc, item), 0):
-                    best[doc, item] = share
+                judge(int(found.doc[i]), int(item_of[j]), int(found.first[i]) - int(offset[j]))
+        order = np.argsort(words.hash, kind="stable") if short else None
+        for item, places in short if len(words.hash) else []:
+            size = len(numbers[item])
+            for low in places_of_item(numbers[item], places, slack_of(size), words.hash, order).tolist():
+                # Near a text's edge the item may start in the text before or end in the next one.
+                for doc in np.unique(words.doc[np.clip([low, low + size - 1], 0, len(words.hash) - 1)]).tolist():
+                    judge(doc, item, low)
         found = {"item_id": ids[[item for _, item in best]], "share": np.array(list(best.values()), float)}
         return found, [doc for doc, _ in best]
 
