@@ -27,6 +27,8 @@ COSINE = 0.6
 BUCKETS = 1 << 16
 # The decomposition is fitted on about so many documents and all items; the search covers all rows.
 FIT_DOCS = 4_000
+# Rows of the decomposition's matrix that are summed over all tasks in one group.
+BLOCK_ROWS = 256
 # Items searched for in one pass: about 50 MB of coordinates at most in each task.
 ITEMS_PER_PASS = 10_000
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_WORDS = 0.8, 0.55, 5
@@ -117,23 +119,25 @@ def passages(words: Words, terms: np.ndarray, idf: np.ndarray, step: int) -> Pas
     return Passages(doc, at, length, own, term, weight)
 
 
-def latent_basis(sample: DataFrame, items: list[bytes], terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def latent_basis(texts: DataFrame, items: list[bytes], terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the passages' TF-IDF matrix, one row per term, each divided
     by its singular value so that frequent words do not make all passages look alike.
 
     Randomised: a random start is multiplied by the matrix and its transpose in the tasks, which
-    send back one sum each, and made orthogonal on the driver, ``ROUNDS`` times.
+    send their sums in blocks of rows, and made orthogonal on the driver, ``ROUNDS`` times.
     """
     width = min(LATENT + EXTRA, len(terms))
     q = np.linalg.qr(np.random.default_rng(5).standard_normal((len(terms), width)))[0].astype(np.float32)
 
     def spread(raw: list[bytes], step: int, q: np.ndarray) -> np.ndarray:
         found = passages(_words(raw), terms, idf, step)
-        y = found.vectors(np.arange(len(found.doc)), q)
+        chosen = np.flatnonzero(found.own > 0)
+        first, length = found.first[chosen], found.length[chosen]
+        y = found.vectors(chosen, q)
         out = np.zeros_like(q)
         for j in range(WINDOW):
-            at = np.minimum(found.first + j, len(found.term) - 1)
-            used = np.flatnonzero((j < found.length) & (found.term[at] >= 0))
+            at = np.minimum(first + j, len(found.term) - 1)
+            used = np.flatnonzero((j < length) & (found.term[at] >= 0))
             used = used[np.argsort(found.term[at[used]], kind="stable")]
             term = found.term[at[used]]
             begin = np.flatnonzero(np.diff(term, prepend=-1))
@@ -148,14 +152,17 @@ def latent_basis(sample: DataFrame, items: list[bytes], terms: np.ndarray, idf:
             for pdf in batches:
                 for _, raw in text_batches(pdf["text"]):
                     total += spread(raw, DOC_STEP * 4, q)
-            yield pd.DataFrame({"part": [0], "total": [total.tobytes()]})
+            blocks = range(0, len(total), BLOCK_ROWS)
+            yield pd.DataFrame({"part": list(blocks), "total": [total[i : i + BLOCK_ROWS].tobytes() for i in blocks]})
 
         def add(pdf: pd.DataFrame) -> pd.DataFrame:
             total = sum(np.frombuffer(t, np.float32) for t in pdf["total"])
-            return pd.DataFrame({"total": [total.tobytes()]})
+            return pd.DataFrame({"part": pdf["part"].iloc[:1], "total": [total.tobytes()]})
 
-        parts = sample.select("text").mapInPandas(multiply, "part int, total binary").groupBy("part").applyInPandas(add, "total binary").collect()
-        total = sum((np.frombuffer(p.total, np.float32).reshape(q.shape) for p in parts), spread(items, ITEM_STEP, q))
+        parts = texts.select("text").mapInPandas(multiply, "part int, total binary").groupBy("part").applyInPandas(add, "part int, total binary").collect()
+        total = spread(items, ITEM_STEP, q)
+        for p in parts:
+            total[p.part : p.part + BLOCK_ROWS] += np.frombuffer(p.total, np.float32).reshape(-1, width)
         q, _ = np.linalg.qr(total)
     u, squares, _ = np.linalg.svd(q.T @ total)
     return np.ascontiguousarray((q @ u / np.sqrt(squares + 1e-9))[:, :LATENT], np.float32)
