@@ -25,8 +25,6 @@ WINDOW, DOC_STEP, ITEM_STEP = 12, 6, 3
 LATENT, EXTRA, ROUNDS = 96, 16, 2
 COSINE = 0.6
 BUCKETS = 1 << 16
-# The decomposition is fitted on about so many documents and all items; the search covers all rows.
-FIT_DOCS = 4_000
 # Rows of the decomposition's matrix that are summed over all tasks in one group.
 BLOCK_ROWS = 256
 # Items searched for in one pass: about 50 MB of coordinates at most in each task.
@@ -151,7 +149,7 @@ def latent_basis(texts: DataFrame, items: list[bytes], terms: np.ndarray, idf: n
             total = np.zeros_like(q)
             for pdf in batches:
                 for _, raw in text_batches(pdf["text"]):
-                    total += spread(raw, DOC_STEP * 4, q)
+                    total += spread(raw, DOC_STEP, q)
             blocks = range(0, len(total), BLOCK_ROWS)
             yield pd.DataFrame({"part": list(blocks), "total": [total[i : i + BLOCK_ROWS].tobytes() for i in blocks]})
 
@@ -236,8 +234,7 @@ def _search(texts: DataFrame, items: pd.DataFrame, n_docs: int, frequencies: np.
         for a, words in zip(items["answer"], numbers, strict=True)
     ]
     ids, terms = items["item_id"].to_numpy(), np.unique(item_words.hash)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(1, n_docs // FIT_DOCS))) == 0)
-    basis = latent_basis(sample, raw, terms, idf)
+    basis = latent_basis(texts, raw, terms, idf)
     wanted = passages(item_words, terms, idf, ITEM_STEP)
     offset = wanted.first - starts[wanted.doc]
     target = wanted.vectors(np.arange(len(wanted.doc)), basis)
