@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents so that domains, languages and sources meet their weights."""
-    return mix_sources(docs, mix_levels(), MIX_WEIGHTS)
+    return mix_sources(docs, mix_levels(docs), MIX_WEIGHTS)
 
 
 STAGES = [

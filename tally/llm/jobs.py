@@ -16,13 +16,17 @@ from tally.llm.storage import stored
 from tally.session import run_folder
 from tally.sources.tables import read_table
 
-# Weights of the training mix: the largest crawl against all other sources, then languages.
-MIX_WEIGHTS = {"domain": {"crawl": 0.25, "curated": 0.75}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
+# Weights of the training mix: the largest source against all others, then languages. None stands for
+# each language not listed, and for texts without one.
+MIX_WEIGHTS = {"domain": {"crawl": 0.25, "curated": 0.75}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.05}}
 
 
-def mix_levels() -> dict[str, Column]:
-    """The tree that the training mix is weighted over."""
-    domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+def mix_levels(docs: DataFrame) -> dict[str, Column]:
+    """The tree that the training mix of ``docs`` is weighted over. The source with the most text is
+    the crawl, all others are curated."""
+    sizes = docs.where("source is not null").groupBy("source").agg(F.sum(F.octet_length("text")).alias("size"))
+    largest = sizes.orderBy(F.desc_nulls_last("size"), "source").first()
+    domain = F.when(F.col("source") == F.lit(largest.source if largest else None), "crawl").otherwise("curated")
     return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
@@ -54,7 +58,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a training run reads, and in which epochs, to meet the target weights."""
-    mixed = source_mixing.mix_sources(read_table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS)
+    docs = read_table(spark, folder, "documents")
+    mixed = source_mixing.mix_sources(docs, mix_levels(docs), MIX_WEIGHTS)
     return mixed.select("doc_id", "domain", "lang", "source", "epoch")
 
 

@@ -49,7 +49,7 @@ def _allot(leaves: DataFrame, depth: int, weights: list[Column]) -> DataFrame:
 def mix_sources(
     docs: DataFrame,
     levels: dict[str, Column],
-    weights: dict[str, dict[str, float]],
+    weights: dict[str, dict[str | None, float]],
     budget_share: float = 1.0,
     max_epochs: int = 4,
     seed: int = 0,
@@ -59,8 +59,8 @@ def mix_sources(
     """Rows of ``docs`` as often as the mix takes them, with their ``levels`` and an ``epoch`` (0, 1...).
 
     ``levels`` name the tree's levels from the top and say how to read them from a document; NULL
-    counts as "unknown". ``weights`` give each level's values their share among siblings, 1 if not
-    listed; a weight of 0 leaves that subtree out. The budget is ``budget_share`` times the corpus'
+    counts as "unknown". ``weights`` give each level's values their share among siblings; those
+    not listed have the weight of None, or 1. A weight of 0 leaves that subtree out. The budget is ``budget_share`` times the corpus'
     tokens, or all that ``max_epochs`` passes can give if that is less. A leaf's last epoch stops
     before the document that would exceed its budget, so a leaf falls short by less than one
     document. Order depends on seed and id only; rows with equal ids are taken together. Documents
@@ -72,8 +72,9 @@ def mix_sources(
     keys = list(path)
 
     def weight(i: int) -> Column:
-        out = F.lit(1.0)
-        for value, share in weights.get(names[i], {}).items():
+        listed = dict(weights.get(names[i], {}))
+        out = F.lit(float(listed.pop(None, 1.0)))
+        for value, share in listed.items():
             out = F.when(F.col(f"l{i}") == value, F.lit(float(share))).otherwise(out)
         return out
 
