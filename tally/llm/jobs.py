@@ -1,8 +1,8 @@
 """Corpus preparation jobs over a folder of Parquet tables.
 
 Each takes ``(spark, folder)`` and returns a DataFrame. ``documents`` (doc_id, text, lang, source),
-``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic)
-are read as needed.
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and
+``embeddings`` (vec_id, embedding, label) are read as needed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import decontamination, language_id, near_dedup, quality_ranking, quality_rules, source_mixing
-from tally.llm import substring_dedup, suffix_dedup, toxicity, warc
+from tally.llm import source_divergence, substring_dedup, suffix_dedup, toxicity, vector_clusters, vector_dedup, warc
 from tally.llm.storage import stored
 from tally.session import run_folder
 from tally.sources.tables import read_table
@@ -98,3 +98,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities that a document is toxic, and that it is toxic and of low quality as well."""
     categories = {"toxic": F.col("toxic") == 1, "toxic_junk": (F.col("toxic") == 1) & (F.col("quality") == 0)}
     return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), categories)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors in 40 clusters, with exact distances to their centroids."""
+    return vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
