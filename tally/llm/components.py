@@ -2,10 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.storage import stored
+from tally.llm.storage import discard, stored
+
+# Links that a task merges at once before the first round.
+MERGED = 1 << 18
+
+
+def merged_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For nodes 0 to n-1 linked by pairs (a, b): the smallest node that each one can reach."""
+    label = np.arange(n)
+    while True:
+        x, y = label[a], label[b]
+        open_links = x != y
+        if not open_links.any():
+            return label
+        a, b, x, y = a[open_links], b[open_links], x[open_links], y[open_links]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes, at most one for each node and ``MERGED`` links."""
+
+    def merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        ends = pa.chunked_array([*table["node"].chunks, *table["head"].chunks]).combine_chunks().dictionary_encode()
+        code, names = ends.indices.to_numpy(), ends.dictionary
+        label = merged_labels(code[: len(table)], code[len(table) :], len(names))
+        tail = np.flatnonzero(label != np.arange(len(label)))
+        return pa.RecordBatch.from_arrays([names.take(pa.array(tail)), names.take(pa.array(label[tail]))], ["node", "head"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= MERGED:
+            yield merged(held)
+            held, size = [], 0
+    if size:
+        yield merged(held)
 
 
 def _is_stars(edges: DataFrame) -> bool:
@@ -20,14 +63,14 @@ def _is_stars(edges: DataFrame) -> bool:
 def components(links: DataFrame) -> DataFrame:
     """(a, b) -> (node, component): each linked node with the smallest node it can reach.
 
-    Alternates large-star and small-star steps until only stars are left, about log(n) rounds. A
-    node's neighbours are never gathered; each round is two aggregations and joins on narrow rows,
-    stored so that a lost executor costs one round at most. NULL ends and self-links are ignored.
+    Each task first merges its own links. Then large-star and small-star steps alternate until only
+    stars are left, about log(n) rounds. A node's neighbours are never gathered; each round is two
+    aggregations and joins on narrow rows, stored so that a lost executor costs one round at most.
+    NULL ends and self-links are ignored.
     """
-    edges = stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("head")).distinct(),
-        "links",
-    )
+    edges = links.where("a <> b").select(F.col("a").alias("node"), F.col("b").alias("head"))
+    edges = edges.mapInArrow(_merge, edges.schema)
+    edges = stored(edges.select(F.greatest("node", "head").alias("node"), F.least("node", "head").alias("head")).distinct(), "links")
     while not _is_stars(edges):
         both = edges.union(edges.select("head", "node"))
         nearest = both.groupBy("node").agg(F.min("head").alias("least"))
@@ -39,7 +82,8 @@ def components(links: DataFrame) -> DataFrame:
         )
         nearest = large.groupBy("node").agg(F.min("head").alias("least"))
         small = large.join(nearest, "node").where("head > least").select(F.col("head").alias("node"), F.col("least").alias("head"))
-        edges = stored(small.union(nearest).distinct(), "links")
+        before, edges = edges, stored(small.union(nearest).distinct(), "links")
+        discard(before)
     return edges.select("node", F.col("head").alias("component")).union(
         edges.select("head", "head").distinct()
     )

@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from tally.llm.components import components
 from tally.llm.similar_sets import exact_links, signatures
-from tally.llm.storage import stored
+from tally.llm.storage import discard, stored
 
 # Two documents that share 80% of their shingles agree in the first 3 values of an order with
 # probability 0.51, so 16 orders miss them once in 100,000 pairs.
 ORDERS, DEPTH, SHARED = 16, 6, 3
 
 
-def _grouped(docs: DataFrame, id_column: str, text_column: str, k: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The documents with a row number, and per row: id, n_shingles, component_id, first."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    texts = rows.select(F.col("_row").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+def _grouped(texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """(row, id, text) -> (row, id, n_shingles, component_id, first)."""
     signed = stored(signatures(texts, k, ORDERS, DEPTH, lower=True), "signatures")
     nodes = stored(
         signed.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("signature").alias("signature")),
@@ -31,7 +29,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, k: int, percent:
     )
     links = exact_links(
         nodes.drop("row"),
-        lambda candidates: candidates.join(nodes.drop("signature"), "node").join(texts, "row"),
+        lambda candidates: candidates.join(nodes.drop("signature"), "node").join(texts.select("row", "text"), "row"),
         ORDERS, DEPTH, SHARED, k, True, percent,
     )
     joined = signed.join(components(links), "node", "left").withColumn(
@@ -39,9 +37,19 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, k: int, percent:
     ).select("row", "id", "n_shingles", "component")
     joined = stored(joined, "grouped_documents")
     first = joined.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
-    return rows, joined.join(first, "component").select(
+    groups = joined.join(first, "component").select(
         "row", "id", "n_shingles", F.col("least.id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("first")
     )
+    groups = stored(groups, "document_groups")
+    discard(signed, nodes, joined)
+    return groups
+
+
+def _numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(row, id, text, others): all columns of ``docs`` but the text travel in one struct."""
+    quoted = lambda c: F.col("`" + c.replace("`", "``") + "`")
+    others = F.struct(*[quoted(c) for c in docs.columns if c != text_column])
+    return docs.select(F.monotonically_increasing_id().alias("row"), quoted(id_column).alias("id"), quoted(text_column).alias("text"), others.alias("others"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
@@ -54,7 +62,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and is linked with nothing. NULL ids come after all others; a document without an id is not kept
     in a group that has one. Repeated rows are copies. Other columns are ignored.
     """
-    _, groups = _grouped(docs.select(id_column, text_column), id_column, text_column, k, percent)
+    rows = stored(_numbered(docs.select(id_column, text_column), id_column, text_column).drop("others"), "numbered_documents")
+    groups = _grouped(rows, k, percent)
+    discard(rows)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return groups.select(F.col("id").alias(id_column), "n_shingles", "component_id", kept.alias("kept"))
 
@@ -62,6 +72,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id, of
     repeated rows only one. All columns are kept."""
-    rows, groups = _grouped(docs, id_column, text_column, k, percent)
-    kept = groups.where("first").select(F.col("row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = stored(_numbered(docs, id_column, text_column), "numbered_documents")
+    groups = _grouped(rows.select("row", "id", "text"), k, percent)
+    kept = stored(rows.join(groups.where("first").select("row"), "row", "left_semi").select("others", "text"), "distinct_documents")
+    discard(rows, groups)
+    return kept.select(*[F.col("text").alias(c) if c == text_column else F.col("others")[c].alias(c) for c in docs.columns])

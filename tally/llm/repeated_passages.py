@@ -1,8 +1,10 @@
 """Removal of word sequences that an earlier document has, wherever lines begin and end.
 
-Of all windows of ``WINDOW`` words those with the smallest hash among ``SPREAD`` neighbours are
-compared, so two texts that share ``PASSAGE`` words always compare at least one window of them. Each
-window brings marks of the words around it, by which a match is extended to the whole passage.
+Every sequence of ``PASSAGE`` words that stands in several documents is found in two steps. Of all
+windows of ``WINDOW`` words those with the smallest hash among ``SPREAD`` neighbours are compared first,
+so two texts with such a sequence in common compare at least one window of it. Only around windows that
+several texts have are all sequences of full length compared, and each word of one that an earlier
+document has as well is cut.
 """
 
 from __future__ import annotations
@@ -11,67 +13,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tally.llm.storage import discard, stored
 from tally.llm.text_columns import with_text_columns
-from tally.llm.text_hashing import Words, encoded, shingles, split_words
+from tally.llm.text_hashing import encoded, shingles, split_words
 
 WINDOW, SPREAD = 16, 16
 PASSAGE = WINDOW + SPREAD - 1
-_REACH = SPREAD - 1
-# Where the words around a window stand, from its first word: those before it, then those after.
-_AROUND = np.concatenate((-1 - np.arange(_REACH), WINDOW + np.arange(_REACH)))
-
-
-def _marks(words: Words, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One byte for each word around the windows at ``at``, 0 beyond the text's ends."""
-    place = at[:, None] + _AROUND
-    inside = (place >= 0) & (place < len(words.hash))
-    place = np.where(inside, place, 0)
-    inside &= words.doc[place] == doc[:, None]
-    return np.where(inside, np.maximum(words.hash[place] >> np.uint64(56), np.uint64(1)), np.uint64(0)).astype(np.uint8)
 
 
 def chosen_windows(raw: list[bytes]) -> tuple[dict, np.ndarray]:
-    """Hash and surrounding marks of the windows to compare, and the text of each."""
-    words = split_words(raw, lower=True)
-    first, count = words.first_and_count()
-    doc, h = shingles(words, WINDOW)
+    """Hashes of the windows to compare, each once for a text, and the text of each."""
+    doc, h = shingles(split_words(raw, lower=True), WINDOW)
     at = np.zeros(0, np.int64)
     if len(h) >= SPREAD:
         least = np.arange(len(h) - SPREAD + 1) + np.lib.stride_tricks.sliding_window_view(h, SPREAD).argmin(1)
         at = np.unique(least[doc[: len(least)] == doc[SPREAD - 1 :]])
-    # Text that repeats itself brings each of its windows once.
     at = at[np.lexsort((h[at], doc[at]))]
     new = np.ones(len(at), bool)
     new[1:] = (doc[at[1:]] != doc[at[:-1]]) | (h[at[1:]] != h[at[:-1]])
-    at = at[new]
-    doc, h = doc[at], h[at]
-    n = np.where(count > 0, np.maximum(count - WINDOW + 1, 1), 0)
-    marks = _marks(words, doc, at - (np.cumsum(n) - n)[doc] + first[doc])
-    return {"window": h.view(np.int64), "around": pa.array([m.tobytes() for m in marks], pa.binary())}, doc
+    return {"window": h[at[new]].view(np.int64)}, doc[at[new]]
 
 
-def without_passages(text: str, hits: list[dict]) -> tuple[str, int]:
-    """The text without the passages around its repeated windows, and their number."""
+def passages_around(raw: list[bytes], windows: np.ndarray) -> tuple[dict, np.ndarray]:
+    """All sequences of ``PASSAGE`` words that hold one of the ``windows``: first word and hash."""
+    words = split_words(raw, lower=True)
+    first, count = words.first_and_count()
+    doc, h = shingles(words, WINDOW)
+    # Texts shorter than a window have one shorter sequence there, which no text of full length has.
+    n = np.where(count > 0, np.maximum(count - WINDOW + 1, 1), 0)
+    found = np.flatnonzero(np.isin(h.view(np.int64), windows))
+    word = found - (np.cumsum(n) - n)[doc[found]] + first[doc[found]]
+    size = len(words.hash) + 1
+    near = np.cumsum(np.bincount(np.maximum(word - SPREAD + 1, first[doc[found]]), minlength=size) - np.bincount(word + 1, minlength=size)) > 0
+    doc, h = shingles(words, PASSAGE)
+    n = np.where(count > 0, np.maximum(count - PASSAGE + 1, 1), 0)
+    place = np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n)
+    kept = near[place + first[doc]] & (count[doc] >= PASSAGE)
+    return {"start": place[kept].astype(np.int32), "passage": h[kept].view(np.int64)}, doc[kept]
+
+
+def without_passages(text: str, starts: list[int]) -> tuple[str, int]:
+    """The text without the sequences that begin at these words, and the number of cuts."""
     raw = encoded(text)
     words = split_words([raw], lower=True)
-    n = len(words.hash)
-    hits = sorted(hits, key=lambda hit: hit["window"])
-    known = np.array([hit["window"] for hit in hits], np.int64)
-    h = shingles(words, WINDOW)[1].view(np.int64)
-    hit = np.minimum(np.searchsorted(known, h), len(known) - 1)
-    at = np.flatnonzero(known[hit] == h)
-    marks = _marks(words, np.zeros(len(at), np.int64), at)
-    earlier = np.frombuffer(b"".join(hit["around"] for hit in hits), np.uint8).reshape(len(hits), -1)[hit[at]]
-    same = (marks == earlier) & (marks > 0)
-    low = at - np.cumprod(same[:, :_REACH], axis=1).sum(1)
-    high = at + WINDOW + np.cumprod(same[:, _REACH:], axis=1).sum(1)
-    cover = np.cumsum(np.bincount(low, minlength=n + 1) - np.bincount(high, minlength=n + 1)) > 0
+    n, starts = len(words.hash), np.array(starts)
+    cover = np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(starts + PASSAGE, minlength=n + 1)) > 0
     edges = np.flatnonzero(np.diff(cover, prepend=False, append=False)).reshape(-1, 2)
-    edges = edges[edges[:, 1] - edges[:, 0] >= PASSAGE]
     parts, done = [], 0
     for a, b in edges.tolist():
         before = int(words.end[a - 1]) if a else 0
@@ -85,27 +76,29 @@ def without_passages(text: str, hits: list[dict]) -> tuple[str, int]:
     return b"".join([*parts, raw[done:]]).decode("utf-8", "surrogatepass"), len(edges)
 
 
-def drop_repeated_passages(rows: DataFrame, row_column: str, id_column: str, text_column: str, count_column: str) -> DataFrame:
-    """``rows`` without passages of ``PASSAGE`` or more words that also stand in a document with
-    a smaller id; rows without an id come last. ``count_column`` grows by their number.
+def repeated_passages(texts: DataFrame) -> DataFrame:
+    """(row, id, text) -> (row, starts): the first words of all sequences of ``PASSAGE`` words that
+    also stand in a document with a smaller id; rows without an id come last, equal ids go by row.
 
-    Case, spaces and line breaks do not matter. ``row_column`` tells rows apart. ``rows`` is read twice.
+    Case, spaces and line breaks do not matter. ``texts`` is read twice.
     """
-    texts = rows.select(F.col(row_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    windows = with_text_columns(texts, chosen_windows, "window long, around binary")
-    earliest = Window.partitionBy("window").orderBy(F.col("id").asc_nulls_last(), "row")
-    windows = windows.select("row", "window", F.first("around").over(earliest).alias("around"), F.row_number().over(earliest).alias("nth"))
-    hits = windows.where("nth > 1").groupBy(F.col("row").alias(row_column)).agg(F.collect_list(F.struct("window", "around")).alias("_hits"))
-    names = rows.columns
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    windows = stored(with_text_columns(texts.select("row", "text"), chosen_windows, "window long"), "word_windows")
+    shared = windows.groupBy("window").agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least < most").select("window")
+    around = windows.join(shared, "window").groupBy("row").agg(F.collect_set("window").alias("windows"))
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, count = batch.column(text_column).to_pylist(), batch.column(count_column).to_pylist()
-            for i, hit in enumerate(batch.column("_hits").to_pylist()):
-                if hit:
-                    text[i], n = without_passages(text[i], hit)
-                    count[i] += n
-            new = {text_column: pa.array(text, pa.string()), count_column: pa.array(count, pa.int32())}
-            yield pa.RecordBatch.from_arrays([new[c] if c in new else batch.column(c) for c in names], names)
-
-    return rows.join(hits, row_column, "left").select(*names, "_hits").mapInArrow(cut, StructType(rows.schema.fields))
+            for i in range(0, batch.num_rows, 64):
+                part = batch.slice(i, 64)
+                raw = [encoded(t) for t in part.column("text").to_pylist()]
+                columns, doc = passages_around(raw, part.column("windows").flatten().to_numpy())
+                kept = part.select(["row", "id"]).take(pa.array(doc))
+                yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, columns.values())], ["row", "id", *columns])
+
+    schema = StructType([texts.schema["row"], texts.schema["id"], *StructType.fromDDL("start int, passage long").fields])
+    passages = stored(texts.join(around, "row").select("row", "id", "text", "windows").mapInArrow(expand, schema), "word_passages")
+    first = passages.groupBy("passage").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"), F.min("row").alias("least"), F.max("row").alias("most"))
+    later = passages.join(first.where("least < most").select("passage", "first.row").withColumnRenamed("row", "first_row"), "passage").where("row <> first_row")
+    found = stored(later.groupBy("row").agg(F.collect_set("start").alias("starts")), "repeated_passages")
+    discard(windows, passages)
+    return found

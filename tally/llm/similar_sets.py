@@ -4,6 +4,10 @@ A text's set is named by a 16-byte ``node``; texts with equal sets share it, so
 count once whatever their size. Each signature holds several orders of a few MinHash values. In each
 order, neighbours that share a long enough prefix are candidates. Candidates form neighbourhoods,
 and inside a neighbourhood sets are compared in full.
+
+Few neighbourhoods are large. There, texts next to each other in some orders are compared first, which
+joins near copies to one group at a cost that grows with their number. Every text outside of the
+largest group is then compared with all others of its neighbourhood, spread over tasks.
 """
 
 from __future__ import annotations
@@ -16,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.components import components
-from tally.llm.storage import stored
+from tally.llm.components import components, merged_labels
+from tally.llm.storage import discard, stored
 from tally.llm.text_columns import with_text_columns
 from tally.llm.text_hashing import distinct_shingles, minhashes, set_keys, split_words, text_batches
 
-# Texts compared with each other at once; larger neighbourhoods are cut along every order.
-BLOCK = 256
+# Texts compared with each other at once. Larger neighbourhoods are first cut into blocks along so
+# many orders.
+BLOCK, CUT_ORDERS = 256, 3
 
 
 def signatures(texts: DataFrame, k: int, orders: int, depth: int, lower: bool) -> DataFrame:
@@ -123,52 +128,57 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from blocks(rest.reset_index(drop=True), True)[0]
 
 
-def links_in_block(doc: np.ndarray, h: np.ndarray, n: int, percent: int) -> np.ndarray:
-    """For texts 0 to n-1 with sorted distinct shingles: the first text each one is joined to by a
-    chain of links. Two texts are linked if 100 * common >= percent * united shingles."""
-    size = np.bincount(doc, minlength=n)
+def common_shingles(doc: np.ndarray, h: np.ndarray, n: int, others: int) -> np.ndarray:
+    """(others, n - others) numbers of shingles that each of the first texts has in common with each
+    of the rest; (n, n) between all texts if ``others`` is 0."""
     order = np.argsort(h, kind="stable")
     doc, h = doc[order], h[order]
-    new = np.diff(h, prepend=~h[:1]) != 0
-    column = np.cumsum(new) - 1
+    column = np.cumsum(np.diff(h, prepend=~h[:1]) != 0) - 1
     often = np.bincount(column) > 1
     keep = often[column]
     doc, column = doc[keep], (np.cumsum(often) - 1)[column[keep]]
-    common = np.zeros((n, n), np.float32)
+    common = np.zeros((others or n, n - others), np.float32)
     step = 4096
     for first in range(0, int(often.sum()), step):
         a, b = np.searchsorted(column, [first, first + step])
         held = np.zeros((n, step), np.float32)
         held[doc[a:b], column[a:b] - first] = 1
-        common += held @ held.T
-    common = common.astype(np.int64)
-    linked = (100 * common >= percent * (size[:, None] + size[None, :] - common)) & (size > 0)
-    np.fill_diagonal(linked, True)
-    label = np.arange(n)
-    while True:
-        least = np.where(linked, label[None, :], n).min(1)
-        least = least[least]
-        if (least == label).all():
-            return label
-        label = least
+        common += held[: others or n] @ held[others:].T
+    return common.astype(np.int64)
+
+
+def links_in_block(doc: np.ndarray, h: np.ndarray, n: int, percent: int) -> np.ndarray:
+    """For texts 0 to n-1 with sorted distinct shingles: the first text each one is joined to by a
+    chain of links. Two texts are linked if 100 * common >= percent * united shingles."""
+    size, common = np.bincount(doc, minlength=n), common_shingles(doc, h, n, 0)
+    a, b = np.nonzero((100 * common >= percent * (size[:, None] + size[None, :] - common)) & (size > 0))
+    return merged_labels(a, b, n)
+
+
+def links_across(doc: np.ndarray, h: np.ndarray, n: int, others: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs of one of the first ``others`` texts and one of the rest."""
+    size, common = np.bincount(doc, minlength=n), common_shingles(doc, h, n, others)
+    a, b = np.nonzero((100 * common >= percent * (size[:others, None] + size[None, others:] - common)) & (common > 0))
+    return a, b + others
 
 
 def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame], orders: int, depth: int, shared: int, k: int, lower: bool, percent: int) -> DataFrame:
     """Links (a, b) that join exactly the nodes connected by pairs of similar sets.
 
     ``signed`` has one row per node, with its signature; ``with_text`` adds the column ``text`` to
-    the candidates, rows with a column ``node``. A neighbourhood
-    of up to ``BLOCK`` nodes is compared whole. A larger one is cut along each order into blocks of
-    that size, so its cost grows with its size and not with the square; two similar texts then meet
-    unless every order parts them.
+    the candidates, rows with a column ``node``. All pairs of a neighbourhood are compared or known to
+    be joined already. Only where many texts stay apart although they are neighbours, as pages with a
+    common template may, does the cost grow with the square of their number.
     """
 
+    def sets(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = [distinct_shingles(split_words(raw, lower), k) + (first,) for first, raw in text_batches(pdf["text"])]
+        return np.concatenate([d + first for d, _, first in found]), np.concatenate([h for _, h, _ in found])
+
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["block", "node"], ignore_index=True)
         block, node = pdf["block"].to_numpy(), pdf["node"].to_numpy()
-        found = [distinct_shingles(split_words(raw, lower), k) + (first,) for first, raw in text_batches(pdf["text"])]
-        doc = np.concatenate([d + first for d, _, first in found])
-        h = np.concatenate([x for _, x, _ in found])
+        doc, h = sets(pdf)
         edges = np.flatnonzero(np.append(True, block[1:] != block[:-1])).tolist() + [len(pdf)]
         a, b = [], []
         for lo, hi in zip(edges, edges[1:]):
@@ -180,6 +190,17 @@ def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame],
                 b.append(node[lo + label[tail]])
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": [], "b": []})
 
+    def compare_rest(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Links between a share of the texts outside of the largest group and a share of all texts, one
+        for each text and group."""
+        pdf = pdf.sort_values("is_rest", ascending=False, ignore_index=True)
+        others = int(pdf["is_rest"].sum())
+        if others in (0, len(pdf)):
+            return pd.DataFrame({"a": [], "b": []})
+        i, j = links_across(*sets(pdf), len(pdf), others, percent)
+        links = pd.DataFrame({"a": pdf["node"].to_numpy()[i], "b": pdf["joined"].to_numpy()[j]})
+        return links.drop_duplicates()
+
     near = components(neighbour_links(signed, orders, depth, shared)).join(signed, "node")
     near = stored(near.select("node", "component", "signature"), "neighbourhoods")
     sizes = near.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
@@ -188,7 +209,27 @@ def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame],
     small = near.join(sizes.where(F.col("n") <= BLOCK), "component").select(
         F.col("component").alias("block"), "node", F.pmod(F.xxhash64("component"), F.lit(packs)).cast("string").alias("pack")
     )
-    rows = in_order(near.join(sizes.where(F.col("n") > BLOCK), "component"), orders, depth).select("component", "order", "prefix", "node")
-    large = rows.repartitionByRange("component", "order", "prefix").sortWithinPartitions("component", "order", "prefix", "node")
-    large = large.mapInPandas(_cut, "block binary, node binary").select("block", "node", F.hex("block").alias("pack"))
-    return with_text(small.union(large)).select("pack", "block", "node", "text").groupBy("pack").applyInPandas(compare, "a binary, b binary")
+    large = stored(near.join(sizes.where(F.col("n") > BLOCK), "component"), "large_neighbourhoods")
+    rows = in_order(large, min(CUT_ORDERS, orders), depth).select("component", "order", "prefix", "node")
+    rows = rows.repartitionByRange("component", "order", "prefix").sortWithinPartitions("component", "order", "prefix", "node")
+    cut = rows.mapInPandas(_cut, "block binary, node binary").select("block", "node", F.hex("block").alias("pack"))
+    links = with_text(small.union(cut)).select("pack", "block", "node", "text").groupBy("pack").applyInPandas(compare, "a binary, b binary")
+    links = stored(links, "near_links")
+
+    joined = components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
+    grouped = large.select("component", "node", "n").join(joined.withColumnRenamed("component", "joined"), "node", "left")
+    grouped = stored(grouped.withColumn("joined", F.coalesce("joined", "node")), "joined_neighbourhoods")
+    largest = grouped.groupBy("component", "joined").agg(F.count("*").alias("size")).groupBy("component").agg(
+        F.max_by("joined", F.struct("size", "joined")).alias("largest"), (F.sum("size") - F.max("size")).alias("n_rest")
+    )
+    every = grouped.join(largest.where("n_rest > 0"), "component").withColumns({
+        "shares": F.ceil(F.col("n") / BLOCK), "rest_shares": F.ceil(F.col("n_rest") / BLOCK), "spread": F.abs(F.xxhash64("node") % 2**40),
+    })
+    rest = every.where("joined <> largest").withColumns({"rest_share": F.expr("spread % rest_shares"), "share": F.expr("explode(sequence(0, shares - 1))")})
+    every = every.withColumns({"share": F.expr("spread % shares"), "rest_share": F.expr("explode(sequence(0, rest_shares - 1))")})
+    columns = ["component", "share", "rest_share", "node", "joined"]
+    meeting = rest.select(*columns, F.lit(True).alias("is_rest")).union(every.select(*columns, F.lit(False)))
+    more = with_text(meeting).select(*columns, "is_rest", "text").groupBy("component", "share", "rest_share").applyInPandas(compare_rest, "a binary, b binary")
+    links = links.union(stored(more, "rest_links"))
+    discard(near, large, grouped)
+    return links

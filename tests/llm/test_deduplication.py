@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tally.llm import suffix_dedup
+from tally.llm import similar_sets, suffix_dedup
 from tally.llm.components import components
 from tally.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tally.llm.similar_sets import links_in_block
@@ -61,6 +61,19 @@ def test_large_neighbourhoods_are_cut_and_still_joined(spark):
     assert near_duplicates(docs, k=4).select("component_id").distinct().count() == 1
 
 
+def test_pairs_among_many_texts_of_one_template(spark, monkeypatch):
+    """Made-up pages that share 79% of their shingles, and 85% with one partner, in neighbourhoods far
+    larger than what is compared at once."""
+    monkeypatch.setattr(similar_sets, "BLOCK", 32)
+    template = " ".join(f"t{i}" for i in range(172))
+    texts = []
+    for pair in range(150):
+        shared = " ".join(f"o{pair}x{i}" for i in range(7))
+        texts += [" ".join([template, shared, *(f"p{pair}y{c}z{i}" for i in range(16))]) for c in range(2)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), k=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(300)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(f"{i:03}".encode(), f"{i + 1:03}".encode()) for i in range(60)] + [(b"x", b"x"), (b"y", b"z")], "a binary, b binary")
     found = {bytes(r.node): bytes(r.component) for r in components(links).collect()}
@@ -103,6 +116,39 @@ def test_passages_inside_longer_lines_are_cut_out(spark):
     }
 
 
+def test_every_repeated_sequence_is_cut_and_nothing_else(spark):
+    """Made-up texts from a pool of passages, some with a part of another's passage; each word of a
+    sequence of 31 that an earlier text has must go."""
+    rng = random.Random(6)
+    pool = [[f"p{p}w{i}" for i in range(60)] for p in range(12)]
+    rows = []
+    for i in range(60):
+        words = [f"own{i}a{j}" for j in range(rng.randint(0, 40))]
+        for p in rng.sample(pool, 2):
+            at = rng.randint(0, 35)
+            words += [*p[at : at + rng.randint(20, 60)], *(f"own{i}b{j}x{at}" for j in range(rng.randint(0, 3)))]
+        rows.append((i, " ".join(words + [f"end{i}x{j}" for j in range(150)])))
+    seen, expected = {}, {}
+    for i, text in rows:
+        words = text.split()
+        sequences = [tuple(words[j : j + 31]) for j in range(len(words) - 30)]
+        gone = {j + step for j, s in enumerate(sequences) if s in seen for step in range(31)}
+        seen |= dict.fromkeys(sequences)
+        expected[i] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    left = drop_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == expected
+
+
+def test_any_column_names_are_kept(spark):
+    names = ["row", "_row", "id", "others", "text 1", "a.b", "doc_id", "text"]
+    rows = [tuple(range(6)) + (i, f"the same seven words in every text {'x' * (i // 2)}") for i in range(4)]
+    table = spark.createDataFrame(rows, names)
+    left = drop_near_duplicates(table)
+    assert left.columns == names
+    assert sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
+    assert drop_repeated_paragraphs(table).select("`a.b`", "_row", "others").distinct().collect() == [(5, 1, 3)]
+
+
 def test_bands_reach_the_recall():
     n = bands_for(0.8, 0.995)
     assert 1 - (1 - 0.8**3) ** n >= 0.995 > 1 - (1 - 0.8**3) ** (n - 1)
