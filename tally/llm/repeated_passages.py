@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tally.llm.storage import discard, stored
 from tally.llm.text_columns import with_text_columns
-from tally.llm.text_hashing import encoded, shingles, split_words
+from tally.llm.text_hashing import encoded, shingles, split_words, text_batches
 
 WINDOW, SPREAD = 16, 16
 PASSAGE = WINDOW + SPREAD - 1
@@ -88,9 +88,8 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 64):
-                part = batch.slice(i, 64)
-                raw = [encoded(t) for t in part.column("text").to_pylist()]
+            for first, raw in text_batches(batch.column("text").to_pylist()):
+                part = batch.slice(first, len(raw))
                 columns, doc = passages_around(raw, part.column("windows").flatten().to_numpy())
                 kept = part.select(["row", "id"]).take(pa.array(doc))
                 yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, columns.values())], ["row", "id", *columns])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 BATCH_TEXTS = 1 << 16
 
 _rng = np.random.default_rng(20240229)
