@@ -29,16 +29,17 @@ def merged_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             label = label[label]
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that connect the same nodes, at most one for each node and ``MERGED`` links."""
+def merged_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect the same nodes, at most one for each node and ``MERGED`` links. A task
+    that finds many links passes on these instead, which saves rounds later."""
 
     def merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
-        ends = pa.chunked_array([*table["node"].chunks, *table["head"].chunks]).combine_chunks().dictionary_encode()
+        ends = pa.chunked_array([*table["a"].chunks, *table["b"].chunks]).combine_chunks().dictionary_encode()
         code, names = ends.indices.to_numpy(), ends.dictionary
         label = merged_labels(code[: len(table)], code[len(table) :], len(names))
         tail = np.flatnonzero(label != np.arange(len(label)))
-        return pa.RecordBatch.from_arrays([names.take(pa.array(tail)), names.take(pa.array(label[tail]))], ["node", "head"])
+        return pa.RecordBatch.from_arrays([names.take(pa.array(tail)), names.take(pa.array(label[tail]))], ["a", "b"])
 
     held, size = [], 0
     for batch in batches:
@@ -63,14 +64,12 @@ def _is_stars(edges: DataFrame) -> bool:
 def components(links: DataFrame) -> DataFrame:
     """(a, b) -> (node, component): each linked node with the smallest node it can reach.
 
-    Each task first merges its own links. Then large-star and small-star steps alternate until only
-    stars are left, about log(n) rounds. A node's neighbours are never gathered; each round is two
-    aggregations and joins on narrow rows, stored so that a lost executor costs one round at most.
-    NULL ends and self-links are ignored.
+    Alternates large-star and small-star steps until only stars are left, about log(n) rounds. A
+    node's neighbours are never gathered; each round is two aggregations and joins on narrow rows,
+    stored so that a lost executor costs one round at most. NULL ends and self-links are ignored.
     """
-    edges = links.where("a <> b").select(F.col("a").alias("node"), F.col("b").alias("head"))
-    edges = edges.mapInArrow(_merge, edges.schema)
-    edges = stored(edges.select(F.greatest("node", "head").alias("node"), F.least("node", "head").alias("head")).distinct(), "links")
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("head"))
+    edges = stored(edges.distinct(), "links")
     while not _is_stars(edges):
         both = edges.union(edges.select("head", "node"))
         nearest = both.groupBy("node").agg(F.min("head").alias("least"))

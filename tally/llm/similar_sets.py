@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.components import components, merged_labels
+from tally.llm.components import components, merged_labels, merged_links
 from tally.llm.storage import discard, stored
 from tally.llm.text_columns import with_text_columns
 from tally.llm.text_hashing import distinct_shingles, minhashes, set_keys, split_words, text_batches
@@ -88,8 +88,12 @@ def neighbour_links(signed: DataFrame, orders: int, depth: int, shared: int) ->
         if last is not None:
             yield edge(last.iloc[0])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+        yield from merged_links(pa.RecordBatch.from_pandas(links, schema, preserve_index=False) for links in link(b.to_pandas() for b in batches))
+
     rows = in_order(signed, orders, depth).select("order", "prefix", "node")
-    return rows.repartitionByRange("order", "prefix").sortWithinPartitions("order", "prefix").mapInPandas(link, "a binary, b binary")
+    return rows.repartitionByRange("order", "prefix").sortWithinPartitions("order", "prefix").mapInArrow(run, "a binary, b binary")
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
