@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tally.plans import place_reviews as pr
 from tally.plans import product_reviews as prod
+from tally.plans import review_corrections as fix
+from tally.plans import review_phrases as phrases
 from tally.plans import review_words as rw
+from tally.plans import trip_flows as flow
 from tally.plans import trips as tr
 from tally.streaming.jobs import STREAM_JOBS
 
@@ -89,6 +92,16 @@ BATCH_JOBS: dict[str, Job] = {
     "trip_duration_quantiles_by_usertype": tr.trip_duration_quantiles_by_usertype,
     "review_votes_by_stars": pr.review_votes_by_stars,
     "reviewer_activity_histogram": pr.reviewer_activity_histogram,
+    # corrected reviews and phrases
+    "current_reviews": fix.current_reviews,
+    "adjusted_place_stars": fix.adjusted_place_stars,
+    "place_star_shifts": fix.place_star_shifts,
+    "review_phrases": phrases.review_phrases,
+    # bikes moving through stations
+    "peak_bikes_in_use": flow.peak_bikes_in_use,
+    "station_bike_balance": flow.station_bike_balance,
+    "station_opening_stock": flow.station_opening_stock,
+    "station_first_rides_by_usertype": flow.station_first_rides_by_usertype,
 }
 
 # Jobs whose rows come back in a defined order.
