@@ -161,6 +161,12 @@ def month_star_counts(master: DataFrame) -> DataFrame:
     return master.groupBy(date_month().alias("month"), "stars").agg(F.count(F.lit(1)).alias("n"))
 
 
+def five_stars_by_year(master: DataFrame, stars: int = 5) -> DataFrame:
+    """year, sector, n: master rows with that many stars, ordered by year then sector (NULL first)."""
+    counts = master.filter(F.col("stars") == stars).groupBy(date_year().alias("year"), "sector").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("year").asc_nulls_first(), F.col("sector").asc_nulls_first())
+
+
 def in_listed_states(master: DataFrame, states=LISTED_STATES) -> DataFrame:
     return master.filter(F.col("state").isin(list(states)))
 
@@ -290,9 +296,7 @@ def reviews_by_month_stars(spark: SparkSession, folder: str) -> DataFrame:
 
 def five_star_by_year_sector(spark: SparkSession, folder: str, stars: int = 5) -> DataFrame:
     """Five-star master rows per year and sector, ordered by year then sector (NULL first)."""
-    master = load_master(spark, folder).filter(F.col("stars") == stars)
-    counts = master.groupBy(date_year().alias("year"), "sector").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("year").asc_nulls_first(), F.col("sector").asc_nulls_first())
+    return five_stars_by_year(load_master(spark, folder), stars)
 
 
 def stars_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,10 @@ from tally.functions.trips import blank_to_null
 from tally.plans import place_reviews as place_plans
 from tally.plans import product_reviews as product_plans
 from tally.plans import trips as trips_plans
+from tally.plans.review_corrections import merge_copies
 from tally.sources.product_lines import rejected_lines
 from tally.sources.tables import BIKE_TRIPS, PLACE_REVIEWS, PLACES, PRODUCT_REVIEW_LINES, read_table, stream_table
-from tally.streaming.runner import drain_append, drain_complete, read_complete_result, read_result, resolve_folder
+from tally.streaming.runner import drain_append, drain_complete, drain_updates, read_complete_result, read_result, resolve_folder
 
 
 def _trips(spark, folder, max_files):
@@ -151,7 +152,18 @@ def stream_reviews_by_month_stars(spark: SparkSession, folder: str, run: str | N
     return read_complete_result(spark, f"{base}/out", "month int, stars int, n bigint").orderBy("month", "stars")
 
 
+def stream_current_reviews(spark: SparkSession, folder: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One current row per review while copies arrive. The state holds each review's best copy so far;
+    a micro-batch writes only the reviews that it touched, and reading merges what was written."""
+    base = resolve_folder(spark, "stream_current_reviews", run)
+    current = merge_copies(stream_table(spark, folder, PLACE_REVIEWS, max_files_per_trigger))
+    drain_updates(current, f"{base}/out", f"{base}/checkpoint")
+    schema = "review_id string, user_id string, business_id string, stars int, date string, text string, useful int, funny int, cool int"
+    return merge_copies(read_result(spark, f"{base}/out", schema))
+
+
 STREAM_JOBS = {
+    "stream_current_reviews": stream_current_reviews,
     "stream_trip_rows": stream_trip_rows,
     "stream_birth_year_counts": stream_birth_year_counts,
     "stream_gender_counts": stream_gender_counts,

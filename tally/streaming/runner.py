@@ -59,20 +59,44 @@ def drain_complete(
     query.awaitTermination()
 
 
-def read_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """An appended output table, or an empty one of ``schema`` when nothing was written yet."""
+def drain_updates(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Run an aggregate in update mode: each micro-batch adds the rows that it changed to ``out``. A
+    replayed batch adds the same rows again, so readers must take the last or best row of each key."""
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("append").parquet(out)
+
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def _read_if_written(spark: SparkSession, out: str, schema: str) -> DataFrame | None:
+    """The table at ``out``, or None if there is none yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """An appended output table, or an empty one of ``schema`` when nothing was written yet."""
+    written = _read_if_written(spark, out, schema)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 def read_complete_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The result of the latest micro-batch written by ``drain_complete``: the highest epoch, and
     of its committed attempts (uncommitted ones hold no visible files) the first by name."""
-    try:
-        written = spark.read.schema(f"{schema}, epoch bigint, attempt string").parquet(out)
-    except AnalysisException:
+    written = _read_if_written(spark, out, f"{schema}, epoch bigint, attempt string")
+    if written is None:
         return spark.createDataFrame([], schema)
     latest = written.agg(F.max("epoch")).scalar()
     in_latest = written.filter(F.col("epoch") == latest)

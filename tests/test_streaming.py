@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from tally.plans import product_reviews, place_reviews, trips
+from tally.plans import place_reviews, product_reviews, review_corrections, trips
 from tally.streaming import jobs as streams
 
 from .compare import assert_same_rows, spark_rows
@@ -25,6 +25,7 @@ TWINS = {
     "stream_avg_length_by_rating": ("product_review_lines", product_reviews.avg_length_by_rating),
     "stream_top_words_by_rating": ("product_review_lines", product_reviews.top_words_by_rating),
     "stream_reviews_by_month_stars": ("place_reviews", place_reviews.reviews_by_month_stars),
+    "stream_current_reviews": ("place_reviews", review_corrections.current_reviews),
 }
 
 
