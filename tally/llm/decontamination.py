@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.storage import stored
-from tally.llm.text_columns import with_text_columns
+from tally.llm.text_columns import whole_rows, with_text_columns
 from tally.llm.text_hashing import Words, encoded, split_words, text_batches, text_keys
 
 WINDOW, DOC_STEP, ITEM_STEP = 12, 6, 3
@@ -317,6 +317,7 @@ def benchmark_matches(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", answer_column: str | None = None) -> DataFrame:
     """The rows and columns of ``docs`` whose text holds no benchmark item."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    found = _matches(rows.select("_row", F.col(text_column).alias("text")), benchmark, answer_column)
-    return rows.join(found.select("_row"), "_row", "left_anti").select(*docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole_rows(docs)), "numbered_documents")
+    texts = rows.select("row", F.col("document").getField(text_column).alias("text"))
+    found = stored(_matches(texts, benchmark, answer_column).select("row").distinct(), "contaminated_rows")
+    return rows.join(found, "row", "left_anti").select("document.*")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.storage import stored
+from tally.llm.text_columns import column
 
 # Ranges of the seeded order that are summed before any row is ranked.
 RANGES = 4096
@@ -108,11 +109,12 @@ def mix_sources(
     partial = (F.col("rest") > 0) & (F.col("stop").isNull() | (F.xxhash64(F.lit(seed), F.col("full"), F.col("_id")) < F.col("stop")))
     copies = F.col("full") + partial.cast("int")
     others = [c for c in docs.columns if c not in {*names, "epoch"}]
-    taken = docs.select(*others, F.col(id_column).alias("_id"), *[c.alias(f"_{k}") for k, c in path.items()])
+    document = F.struct(*[column(c) for c in others]).alias("_document")
+    taken = docs.select(document, column(id_column).alias("_id"), *[c.alias(f"_{k}") for k, c in path.items()])
     plan = plan.withColumnsRenamed({k: f"_{k}" for k in keys})
     return (
         taken.join(plan, [f"_{k}" for k in keys])
         .withColumn("_copies", copies)
         .where("_copies > 0")
-        .select(*others, *[F.col(f"_l{i}").alias(n) for i, n in enumerate(names)], F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("epoch"))
+        .select("_document.*", *[F.col(f"_l{i}").alias(n) for i, n in enumerate(names)], F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("epoch"))
     )

@@ -6,11 +6,23 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tally.llm.text_hashing import text_batches
 
+
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def whole_rows(docs: DataFrame) -> Column:
+    """All columns in one struct, ``document``, whose fields can't clash with an operator's own columns."""
+    return F.struct(*[column(c) for c in docs.columns]).alias("document")
+
+
 # Takes encoded texts; returns the new columns, and the index of the text that each row belongs to
 # or None if there is one row per text in order.
 Compute = Callable[[list[bytes]], tuple[dict[str, Any], Any]]
