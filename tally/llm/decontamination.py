@@ -27,6 +27,8 @@ COSINE = 0.6
 BUCKETS = 1 << 16
 # Rows of the decomposition's matrix that are summed over all tasks in one group.
 BLOCK_ROWS = 256
+# Texts multiplied at once, small enough for the processor's cache, and words of a term added at once.
+FIT_BYTES, LINE = 250_000, 16
 # Items searched for in one pass: about 50 MB of coordinates at most in each task.
 ITEMS_PER_PASS = 10_000
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_WORDS = 0.8, 0.55, 5
@@ -71,15 +73,20 @@ class Passages:
     weight: np.ndarray
 
     def vectors(self, chosen: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        """Coordinates of the chosen windows: the weighted sum of their terms' rows in ``basis``."""
-        out = np.zeros((len(chosen), basis.shape[1]), np.float32)
-        for j in range(WINDOW):
-            at = self.first[chosen] + j
-            inside = at < self.first[chosen] + self.length[chosen]
-            at = np.minimum(at, len(self.term) - 1)
-            known = inside & (self.term[at] >= 0)
-            out[known] += basis[self.term[at[known]]] * self.weight[at[known], None]
-        return out
+        """Coordinates of the chosen windows: the sum of their terms' rows in ``basis``, whose last row
+        stands for all other words."""
+        place = np.arange(WINDOW)
+        term = self.term[np.minimum(self.first[chosen, None] + place, len(self.term) - 1)]
+        return row_sums(basis, np.where((place < self.length[chosen, None]) & (term >= 0), term, len(basis) - 1))
+
+
+def row_sums(rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """One sum of ``rows`` for each row of ``numbers``."""
+    out = np.take(rows, numbers[:, 0], axis=0, mode="clip")
+    held = np.empty_like(out)
+    for j in range(1, numbers.shape[1]):
+        out += np.take(rows, numbers[:, j], axis=0, mode="clip", out=held)
+    return out
 
 
 def exact_cosine(a: Passages, i: np.ndarray, b: Passages, j: np.ndarray) -> np.ndarray:
@@ -117,39 +124,60 @@ def passages(words: Words, terms: np.ndarray, idf: np.ndarray, step: int) -> Pas
     return Passages(doc, at, length, own, term, weight)
 
 
+def term_products(words: Words, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The passages' word counts, transposed, times the counts, times ``rows`` (one row per term and one
+    of zeros).
+
+    Passages are two neighbouring blocks of ``DOC_STEP`` words; a text's first and last block also
+    stand alone. So a word of block k meets blocks k - 1, k (twice) and k + 1.
+    """
+    first, count = words.first_and_count()
+    place = np.minimum(np.searchsorted(terms, words.hash), len(terms) - 1)
+    blocks = -(-count // DOC_STEP) + 1
+    begin = np.cumsum(blocks) - blocks
+    slots = np.full(blocks.sum() * DOC_STEP, len(terms), np.int64)
+    slots[(begin * DOC_STEP - first)[words.doc] + np.arange(len(place))] = np.where(terms[place] == words.hash, place, len(terms))
+    block = row_sums(rows, slots.reshape(-1, DOC_STEP))
+    met = np.zeros((len(block) + 1, block.shape[1]), np.float32)
+    met[:-1] = 2 * block
+    met[:-2] += block[1:]
+    met[1:-1] += block[:-1]
+    # Each term's words in lines of ``LINE``, filled up with the last row of ``met``, which is zero.
+    used = np.flatnonzero(slots < len(terms))
+    used = used[np.argsort(slots[used].astype(np.min_scalar_type(len(terms))), kind="stable")]
+    n = np.bincount(slots[used], minlength=len(terms))
+    lines = -(-n // LINE)
+    begin = np.cumsum(lines) - lines
+    numbers = np.full(lines.sum() * LINE, len(block), np.int64)
+    numbers[np.repeat(begin * LINE - np.cumsum(n) + n, n) + np.arange(len(used))] = used // DOC_STEP
+    out, found = np.zeros((len(terms), rows.shape[1]), np.float32), np.flatnonzero(n)
+    if len(found):
+        out[found] = np.add.reduceat(row_sums(met, numbers.reshape(-1, LINE)), begin[found])
+    return out
+
+
 def latent_basis(texts: DataFrame, items: list[bytes], terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the passages' TF-IDF matrix, one row per term, each divided
-    by its singular value so that frequent words do not make all passages look alike.
+    by its singular value so that frequent words do not make all passages look alike. Rows are
+    multiplied by the terms' weights; a row of zeros for other words follows.
 
     Randomised: a random start is multiplied by the matrix and its transpose in the tasks, which
     send their sums in blocks of rows, and made orthogonal on the driver, ``ROUNDS`` times.
     """
     width = min(LATENT + EXTRA, len(terms))
+    weight = idf[(terms >> np.uint64(48)).astype(np.int64), None]
     q = np.linalg.qr(np.random.default_rng(5).standard_normal((len(terms), width)))[0].astype(np.float32)
 
-    def spread(raw: list[bytes], step: int, q: np.ndarray) -> np.ndarray:
-        found = passages(_words(raw), terms, idf, step)
-        chosen = np.flatnonzero(found.own > 0)
-        first, length = found.first[chosen], found.length[chosen]
-        y = found.vectors(chosen, q)
-        out = np.zeros_like(q)
-        for j in range(WINDOW):
-            at = np.minimum(first + j, len(found.term) - 1)
-            used = np.flatnonzero((j < length) & (found.term[at] >= 0))
-            used = used[np.argsort(found.term[at[used]], kind="stable")]
-            term = found.term[at[used]]
-            begin = np.flatnonzero(np.diff(term, prepend=-1))
-            if len(used):
-                out[term[begin]] += np.add.reduceat(y[used] * found.weight[at[used], None], begin)
-        return out
+    def weighted(rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([rows * weight, np.zeros((1, rows.shape[1]))]).astype(np.float32)
 
     for _ in range(ROUNDS):
 
-        def multiply(batches: Iterator[pd.DataFrame], q: np.ndarray = q) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(q)
+        def multiply(batches: Iterator[pd.DataFrame], rows: np.ndarray = weighted(q)) -> Iterator[pd.DataFrame]:
+            total = np.zeros((len(terms), width), np.float32)
             for pdf in batches:
-                for _, raw in text_batches(pdf["text"]):
-                    total += spread(raw, DOC_STEP, q)
+                for _, raw in text_batches(pdf["text"], FIT_BYTES):
+                    total += term_products(_words(raw), terms, rows)
             blocks = range(0, len(total), BLOCK_ROWS)
             yield pd.DataFrame({"part": list(blocks), "total": [total[i : i + BLOCK_ROWS].tobytes() for i in blocks]})
 
@@ -158,12 +186,13 @@ def latent_basis(texts: DataFrame, items: list[bytes], terms: np.ndarray, idf: n
             return pd.DataFrame({"part": pdf["part"].iloc[:1], "total": [total.tobytes()]})
 
         parts = texts.select("text").mapInPandas(multiply, "part int, total binary").groupBy("part").applyInPandas(add, "part int, total binary").collect()
-        total = spread(items, ITEM_STEP, q)
+        total = term_products(_words(items), terms, weighted(q))
         for p in parts:
             total[p.part : p.part + BLOCK_ROWS] += np.frombuffer(p.total, np.float32).reshape(-1, width)
+        total *= weight
         q, _ = np.linalg.qr(total)
     u, squares, _ = np.linalg.svd(q.T @ total)
-    return np.ascontiguousarray((q @ u / np.sqrt(squares + 1e-9))[:, :LATENT], np.float32)
+    return weighted((q @ u / np.sqrt(squares + 1e-9))[:, :LATENT])
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
