@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from tally.llm.text_columns import with_text_columns
 
 DIMENSIONS = 1024
-BATCH_LETTERS = 400_000
+BATCH_LETTERS, BATCH_TEXTS = 400_000, 2_000
+# Kinds of letter runs, and counts of them over all texts of a batch, that are held at once.
+SLICE_RUNS, SLICE_COUNTS = 1 << 14, 4_000_000
 UNKNOWN = "und"
 
 
 def letter_vector(code: int, dimensions: int) -> np.ndarray:
     """The random vector of a character; 0 stands for a gap between words."""
-    return np.random.default_rng([17, code]).integers(0, 2, dimensions).astype(np.float32) * 2 - 1
+    return np.random.default_rng([17, code]).integers(0, 2, dimensions, np.int8) * np.int8(2) - np.int8(1)
 
 
 def letter_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,20 +59,36 @@ def letter_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, index, codes[np.stack([kinds // base**2, kinds // base % base, kinds % base], 1)]
 
 
-def run_vectors(runs: np.ndarray, dimensions: int) -> np.ndarray:
-    """Bind each run's letters: rotate by place, multiply."""
-    codes, index = np.unique(runs, return_inverse=True)
-    letters = np.stack([letter_vector(int(c), dimensions) for c in codes]) if len(codes) else np.zeros((0, dimensions), np.float32)
-    a, b, c = index.reshape(-1, 3).T
-    return np.roll(letters, 2, 1)[a] * np.roll(letters, 1, 1)[b] * letters[c]
+def bundle_runs(owner: np.ndarray, index: np.ndarray, runs: np.ndarray, n_owners: int, dimensions: int) -> np.ndarray:
+    """(owners, dimensions): the sum of each owner's run vectors. A run binds its letters: each is
+    rotated by its place, then they are multiplied.
+
+    Kinds of runs are taken in slices, so that memory does not grow with their number.
+    """
+    codes, number = np.unique(runs, return_inverse=True)
+    letters = np.stack([letter_vector(int(c), dimensions) for c in codes]) if len(codes) else np.zeros((0, dimensions), np.int8)
+    a, b, c = number.reshape(-1, 3).T
+    width = max(1, min(SLICE_RUNS, SLICE_COUNTS // max(n_owners, 1)))
+    if len(runs) > width:
+        order = np.argsort(index, kind="stable")
+        owner, index = owner[order], index[order]
+    out = np.zeros((n_owners, dimensions), np.float32)
+    for first in range(0, len(runs), width):
+        part = slice(first, min(first + width, len(runs)))
+        size = part.stop - first
+        at = slice(*np.searchsorted(index, [first, part.stop])) if len(runs) > width else slice(None)
+        counts = np.bincount(owner[at] * size + index[at] - first, minlength=n_owners * size).reshape(n_owners, size)
+        vectors = np.roll(letters, 2, 1)[a[part]] * np.roll(letters, 1, 1)[b[part]] * letters[c[part]]
+        out += counts.astype(np.float32) @ vectors.astype(np.float32)
+    return out
 
 
 def _batches(texts: Iterable) -> Iterator[tuple[slice, list[str]]]:
-    """Lower-case texts in batches of about ``BATCH_LETTERS``."""
+    """Lower-case texts in batches of about ``BATCH_LETTERS`` and of ``BATCH_TEXTS`` at most."""
     texts = [t.lower() if isinstance(t, str) else "" for t in texts]
     first, size = 0, 0
     for i, t in enumerate(texts):
-        if size and size + len(t) > BATCH_LETTERS:
+        if size and (size + len(t) > BATCH_LETTERS or i - first == BATCH_TEXTS):
             yield slice(first, i), texts[first:i]
             first, size = i, 0
         size += len(t) + 1
@@ -89,8 +107,7 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> dict[
             for rows, texts in _batches(pdf["text"]):
                 owner, index, runs = letter_runs(texts)
                 names, of = np.unique(lang[rows].astype(str), return_inverse=True)
-                held = np.bincount(of[owner] * len(runs) + index, minlength=len(names) * len(runs))
-                sums = held.reshape(len(names), -1).astype(np.float32) @ run_vectors(runs, dimensions)
+                sums = bundle_runs(of[owner], index, runs, len(names), dimensions)
                 for name, v in zip(names, sums, strict=True):
                     total[name] = total.get(name, 0) + v.astype(float)
         for name, v in total.items():
@@ -117,8 +134,7 @@ def identify_language(texts: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
         preds, scores = [], []
         for _, batch in _batches([r.decode("utf-8", "replace") for r in raw]):
             owner, index, runs = letter_runs(batch)
-            held = np.bincount(owner * len(runs) + index, minlength=len(batch) * len(runs))
-            vectors = held.reshape(len(batch), -1).astype(np.float32) @ run_vectors(runs, len(matrix))
+            vectors = bundle_runs(owner, index, runs, len(batch), len(matrix))
             size = np.linalg.norm(vectors, axis=1)
             found = (size > 0) & bool(names)
             cosine = vectors @ matrix / np.maximum(size, 1e-9)[:, None]

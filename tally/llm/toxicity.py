@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.label_sample import sample_labels
 from tally.llm.storage import stored
 from tally.llm.text_columns import with_text_columns
 from tally.llm.text_hashing import Words, split_words, text_keys
@@ -98,22 +99,22 @@ def score_toxicity(
 
     ``categories`` say how to read each category, true or false, from a row of ``labels``; their
     order is the order of the chain. ``flagged`` is true if any probability is 0.5 or more. Models
-    use the words that tell most about a category, found on ``max_rows`` labelled documents at most,
-    which they are also fitted on. Labels with a NULL category are left out. NULL and empty texts
+    use the words that tell most about a category, found on about ``max_rows`` labelled documents
+    at most, which they are also fitted on. Labels with a NULL category are left out. NULL and empty texts
     get the probabilities of a text without any of those words; without labels nothing is flagged.
     Repeated rows are scored alike; other columns are ignored.
     """
     names = list(categories)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col("doc_id").alias("id"), *[c.cast("int").alias(f"c{i}") for i, c in enumerate(categories.values())])
-    known = known.dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    known = sample_labels(known.dropna(), max_rows).dropDuplicates(["id"])
     targets = [f"c{i}" for i in range(len(names))]
 
     def spread(raw: list[bytes]) -> tuple[dict, np.ndarray]:
         doc, word = _distinct_words(raw)
         return {"word": word}, doc
 
-    sample = texts.join(known, "id").dropDuplicates(["id"])
+    sample = stored(texts.join(F.broadcast(known), "id").dropDuplicates(["id"]), "labelled_texts")
     words = stored(with_text_columns(sample, spread, "word long"), "labelled_words")
     totals = sample.agg(F.count("*"), *[F.sum(c) for c in targets]).first()
     n = F.lit(totals[0] + 1.0)
