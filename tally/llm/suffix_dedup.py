@@ -3,7 +3,8 @@
 All documents can't be sorted in one piece. Every string of ``MATCH`` bytes holds one or more runs of
 ``GRAM`` bytes, and the run with the smallest hash names the part that the string belongs to. Equal
 strings so meet in one part wherever they stand. Runs that occur in one document only are left out
-at once, which is most of the text.
+at once, which is most of the text. Where a run is common, with ever different text around it, each
+string's own hash names its part instead, so that no part grows with one phrase.
 
 Within a part, suffixes are sorted in two stages: those smaller than their successor directly, the
 others by scanning the buckets of first bytes, where each sorted suffix puts its predecessor in
@@ -19,13 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.storage import stored
+from tally.llm.storage import discard, stored
 from tally.llm.text_hashing import encoded, slice_hasher
 from tally.session import run_folder
 
 MATCH, GRAM = 50, 24
-BATCH_BYTES, PART_BYTES = 3_000_000, 2_000_000
+BATCH_BYTES, PART_BYTES = 2_500_000, 2_000_000
 LONGEST_PIECE = 128
+# A run is common if, on average over this many batches, it has so many different pieces in each.
+LOOK_BATCHES, COMMON = 8, 16
 # Stands for a missing id.
 LAST = 2**63 - 1
 _VALUES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
@@ -35,10 +38,11 @@ class Pieces:
     """A batch's texts cut into pieces: runs of match positions with the same smallest hash.
 
     ``start`` and ``count`` give a piece's match positions in ``data``; its bytes reach ``MATCH`` - 1
-    further. Built from the same rows, two objects are equal.
+    further. Strings whose smallest hash is among the sorted ``common`` ones are named by their own
+    hash. Built from the same rows, two objects are equal.
     """
 
-    def __init__(self, texts: pd.DataFrame):
+    def __init__(self, texts: pd.DataFrame, common: np.ndarray):
         self.texts = texts.sort_values("row", ignore_index=True)
         raw = [encoded(t) for t in self.texts["text"]]
         self.length = np.array([len(r) for r in raw], np.int64)
@@ -59,10 +63,19 @@ class Pieces:
             width += step
         doc = np.repeat(np.arange(len(raw)), self.length)[: len(least)]
         inside = at[: len(least)] + MATCH <= self.text_end[doc]
-        new = np.ones(len(least), bool)
-        new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
-        begin = np.flatnonzero(new)
-        size = np.diff(np.append(begin, len(least)))
+
+        def runs() -> tuple[np.ndarray, np.ndarray]:
+            new = np.ones(len(least), bool)
+            new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
+            begin = np.flatnonzero(new)
+            return begin, np.diff(np.append(begin, len(least)))
+
+        begin, size = runs()
+        if len(common):
+            found = common[np.minimum(np.searchsorted(common, least[begin]), len(common) - 1)] == least[begin]
+            alone = np.flatnonzero(np.repeat(found, size))
+            least[alone] = self.hash_slices(alone, alone + MATCH)
+            begin, size = runs()
         cuts = -(-size // LONGEST_PIECE)
         part = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
         start = np.repeat(begin, cuts) + part * LONGEST_PIECE
@@ -193,6 +206,29 @@ def _first_owner(pieces: pd.DataFrame) -> pd.DataFrame:
     return pieces[["batch", "part"]].assign(owners=[found[a:b].tobytes() for a, b in zip(edges, edges[1:])])
 
 
+def common_runs(texts: DataFrame, batches: int) -> np.ndarray:
+    """Sorted hashes of runs that stand in many different pieces, as (batch, row, id, text) show.
+
+    Some batches are enough to find them, and a batch has room for few, so the list stays small at any
+    size. It decides only where strings meet, not which are found.
+    """
+    looked = min(batches, LOOK_BATCHES)
+
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        pieces = Pieces(pdf, np.zeros(0, np.uint64))
+        text = pieces.hash_slices(pieces.start, pieces.start + pieces.count + MATCH - 1)
+        order = np.lexsort((text, pieces.name))
+        name, text = pieces.name[order], text[order]
+        new = np.ones(len(name), bool)
+        new[1:] = (name[1:] != name[:-1]) | (text[1:] != text[:-1])
+        name, n = np.unique(name[new], return_counts=True)
+        return pd.DataFrame({"name": name[n > 1].astype(np.uint64).view(np.int64), "n": n[n > 1]})
+
+    counts = texts.where(F.col("batch").isin(list(range(looked)))).groupBy("batch").applyInPandas(count, "name long, n long")
+    found = counts.groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON * looked).toPandas()
+    return np.sort(found["name"].to_numpy(np.int64).view(np.uint64))
+
+
 def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, n_bytes, n_removed, n_spans and ``kept``, the bytes left over.
 
@@ -213,9 +249,11 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     table = spark.table(name)
     grouped = table.groupBy("batch")
 
+    common = common_runs(table, batches)
+
     def names(pdf: pd.DataFrame) -> pd.DataFrame:
         """Marks of the names in a batch, those of several documents apart."""
-        pieces = Pieces(pdf)
+        pieces = Pieces(pdf, common)
         part, mark = split_name(pieces.name, parts)
         order = np.lexsort((pieces.order[pieces.doc], part << np.uint64(32) | mark))
         key, owner = (part << np.uint64(32) | mark)[order], pieces.order[pieces.doc][order]
@@ -246,7 +284,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
         """The distinct pieces with repeated names, by part."""
         if not len(pdf):
             return pd.DataFrame({"batch": [], "part": [], "bytes": [], "counts": [], "owners": []})
-        pieces = Pieces(pdf)
+        pieces = Pieces(pdf, common)
         pieces.choose(marks, parts)
         start, count = pieces.start[pieces.first], pieces.count[pieces.first]
         edges = np.searchsorted(pieces.part[pieces.first], np.arange(parts + 1, dtype=np.uint64))
@@ -261,7 +299,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
         """Each text without the bytes that an earlier document has."""
         if not len(pdf):
             return pd.DataFrame({"id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []})
-        pieces = Pieces(pdf)
+        pieces = Pieces(pdf, common)
         pieces.choose(marks, parts)
         count = pieces.count[pieces.first]
         owners = np.frombuffer(b"".join(marks.sort_values("part")["owners"]), np.int64)
@@ -283,6 +321,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     pieces = grouped.cogroup(marks.groupBy("batch")).applyInPandas(cut, "batch int, part int, bytes binary, counts binary, owners binary")
     owners = pieces.groupBy("part").applyInPandas(_first_owner, "batch int, part int, owners binary")
     known = stored(marks.join(owners, ["batch", "part"], "left"), "first_owners")
+    discard(marks)
     out = grouped.cogroup(known.groupBy("batch")).applyInPandas(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     spark.sql(f"DROP TABLE {name}")
     return out.select(F.nullif("id", F.lit(LAST)).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")

@@ -154,13 +154,8 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8**3) ** n >= 0.995 > 1 - (1 - 0.8**3) ** (n - 1)
 
 
-@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh \0é"])
-def test_repeated_bytes_equal_brute_force(spark, letters):
-    rng = random.Random(4)
-    pool = ["".join(rng.choices(letters, k=rng.randint(30, 200))) for _ in range(12)]
-    rows = [(None, ""), (7, None)]
-    for i in range(40):
-        rows.append((rng.choice([i, i, i - 1, None]), "".join(rng.choice(pool)[rng.randint(0, 20) :] for _ in range(rng.randint(1, 4)))))
+def without_earlier_bytes(rows):
+    """What is left of every (id, text), by looking at each string of 50 bytes."""
     last, first, expected = 2**63 - 1, {}, []
     for i, text in rows:
         raw = (text or "").encode()
@@ -173,8 +168,34 @@ def test_repeated_bytes_equal_brute_force(spark, letters):
             if first[raw[p : p + 50]] < (last if i is None else i):
                 gone[p : p + 50] = True
         expected.append((i, len(raw), int(gone.sum()), int((gone[:-1] & ~gone[1:]).sum()), bytes(b for b, g in zip(raw, gone) if not g)))
+    return expected
+
+
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh \0é"])
+def test_repeated_bytes_equal_brute_force(spark, letters):
+    rng = random.Random(4)
+    pool = ["".join(rng.choices(letters, k=rng.randint(30, 200))) for _ in range(12)]
+    rows = [(None, ""), (7, None)]
+    for i in range(40):
+        rows.append((rng.choice([i, i, i - 1, None]), "".join(rng.choice(pool)[rng.randint(0, 20) :] for _ in range(rng.randint(1, 4)))))
     found = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(((*r[:4], bytes(r[4])) for r in found), key=str) == sorted(expected, key=str)
+    assert sorted(((*r[:4], bytes(r[4])) for r in found), key=str) == sorted(without_earlier_bytes(rows), key=str)
+
+
+@pytest.mark.parametrize("size", [30, 45, 70])
+def test_bytes_around_a_common_phrase(spark, size):
+    rng = random.Random(size)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+
+    phrase, ends = letters(size), [letters(60) for _ in range(20)]
+    rows = [(i, letters(rng.randint(0, 60)) + phrase + (rng.choice(ends) if i % 3 else letters(60))) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    batch = docs.selectExpr("0 as batch", "doc_id as row", "doc_id as id", "text")
+    assert len(suffix_dedup.common_runs(batch, 1))
+    found = suffix_dedup.remove_repeated_bytes(docs).collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in found) == sorted(without_earlier_bytes(rows))
 
 
 def test_empty_tables(spark):
