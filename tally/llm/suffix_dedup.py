@@ -90,9 +90,11 @@ class Pieces:
         piece's bytes, ``first`` has one piece per kind and ``least`` the smallest id with it."""
         part, mark = split_name(self.name, parts)
         known = [np.uint64(p) << np.uint64(32) | np.frombuffer(m, np.uint32) for p, m in zip(repeated["part"], repeated["marks"], strict=True)]
-        known = np.sort(np.concatenate(known)) if known else np.zeros(1, np.uint64)
+        known = np.sort(np.concatenate(known)) if known else np.zeros(0, np.uint64)
         key = part << np.uint64(32) | mark
-        kept = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
+        kept = np.zeros(len(key), bool)
+        if len(known):
+            kept = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
         self.start, self.count, self.doc, self.part = self.start[kept], self.count[kept], self.doc[kept], part[kept]
         text = self.hash_slices(self.start, self.start + self.count + MATCH - 1)
         order = np.lexsort((self.order[self.doc], text, self.part))
@@ -271,14 +273,15 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
         })
 
     def repeated(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Of each batch's marks, those found in several documents anywhere."""
+        """Of each batch's marks, those found in several documents anywhere. Batches without any are left
+        out, as they get no pieces and so no owners: with many parts, most have few marks in each."""
         marks = [np.frombuffer(m, np.uint32) for m in pdf["marks"]]
         many = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(k)) > 0 for m, k in zip(pdf["many"], marks, strict=True)]
         every = np.sort(np.concatenate(marks))
         shared = np.concatenate([every[1:][every[1:] == every[:-1]]] + [k[m] for k, m in zip(marks, many, strict=True)])
         shared = np.append(np.sort(shared), every[-1:] if not len(shared) else shared[:0])
         kept = [k[shared[np.minimum(np.searchsorted(shared, k), len(shared) - 1)] == k] for k in marks]
-        return pdf[["batch", "part"]].assign(marks=[k.tobytes() for k in kept])
+        return pdf[["batch", "part"]].assign(marks=[k.tobytes() for k in kept])[[len(k) > 0 for k in kept]]
 
     def cut(pdf: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         """The distinct pieces with repeated names, by part."""

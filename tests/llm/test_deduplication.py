@@ -198,6 +198,17 @@ def test_bytes_around_a_common_phrase(spark, size):
     assert sorted((*r[:4], bytes(r[4])) for r in found) == sorted(without_earlier_bytes(rows))
 
 
+def test_repeated_bytes_with_more_parts_than_repeats(spark, monkeypatch):
+    """Most parts have nothing of a batch that repeats, as with many batches and parts of a large table."""
+    monkeypatch.setattr(suffix_dedup, "BATCH_BYTES", 3000)
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 600)
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnop", k=200))) for i in range(60)]
+    rows += [(100 + i, rows[7 * i][1][20:120] + "x" * i) for i in range(4)]
+    found = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in found) == sorted(without_earlier_bytes(rows))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == 0
