@@ -59,10 +59,17 @@ def likelihoods(model: Model) -> DataFrame:
 
 
 def doc_word_counts(docs: DataFrame, keys: Sequence[str], tokens: Column, stop_words: DataFrame) -> DataFrame:
-    """*keys, word, m: occurrences of each word in each document, and one row with a NULL word per
-    document, so that those without words are still there."""
-    exploded = docs.select(*keys, F.explode_outer(F.concat(tokens, F.array(F.lit(None).cast("string")))).alias("word"))
-    return drop_stop_words(exploded, stop_words).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("m"))
+    """*keys, word, m: occurrences of each word in each row of ``docs``, and one row with a NULL word per
+    document, so that those without words are still there. Words are counted where the document is, by
+    sorting its own, and not shuffled."""
+    # A word begins where it differs from the one before it, and ends where the next one begins.
+    begins = "filter(transform(_words, (w, i) -> if(w <=> get(_words, i - 1), null, i)), i -> i is not null)"
+    counted = "transform(_begins, (at, i) -> struct(get(_words, at) as word, bigint(coalesce(get(_begins, i + 1), size(_words)) - at) as m))"
+    sorted_words = docs.select(*keys, F.coalesce(F.array_sort(tokens), F.array().cast("array<string>")).alias("_words"))
+    entries = sorted_words.withColumn("_begins", F.expr(begins)).select(
+        *keys, F.inline(F.expr(f"concat({counted}, array(struct(string(null) as word, 1L as m)))"))
+    )
+    return drop_stop_words(entries, stop_words)
 
 
 def predict_counts(per_doc: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:

@@ -209,14 +209,16 @@ def predict_review_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete review's stars predicted by the model trained on all complete reviews.
 
     Reviews are read and split into words once. Only their word counts are stored, without texts; the
-    model is fitted from them and applied to them. A row number keeps repeated reviews apart.
+    model is fitted from them and applied to them. A row number keeps repeated reviews apart and stands
+    for the review wherever words are shuffled.
     """
     keys = ["_doc", "review_id", "stars"]
     reviews = _training_reviews(spark, folder).withColumn("_doc", F.monotonically_increasing_id())
     per_doc = materialize(bayes.doc_word_counts(reviews, keys, review_words(), read_table(spark, folder, STOP_WORDS)))
     counts = per_doc.where("word is not null").groupBy("stars", "word").agg(F.sum("m").alias("n"))
     model = bayes.fit_counts(counts, bayes.label_counts(per_doc.where("word is null"), "stars"), "stars")
-    return bayes.predict_counts(per_doc, keys, model).drop("_doc")
+    predicted = bayes.predict_counts(per_doc.select("_doc", "word", "m"), ["_doc"], model)
+    return per_doc.where("word is null").select(*keys).join(predicted, "_doc").drop("_doc")
 
 
 def top_words_concat_compat(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:

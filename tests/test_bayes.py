@@ -8,6 +8,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from tally.operators.bayes import doc_word_counts
 from tally.plans import review_words
 
 COLUMNS = ["review_id", "user_id", "business_id", "stars", "date", "text", "useful", "funny", "cool"]
@@ -59,3 +62,13 @@ def test_model_and_predictions(spark, request, folder_name):
         expected_exact[(rid, s, matching[0])] += 1
     assert sum(predicted.values()) == len(preds)
     assert predicted == expected_exact
+
+
+def test_words_are_counted_where_the_document_is(spark):
+    texts = [(1, "b a b the"), (2, ""), (3, None), (4, "the the"), (5, "c")]
+    docs = spark.createDataFrame(texts, "id int, text string")
+    words = F.filter(F.split("text", " "), lambda w: w != "")
+    counted = doc_word_counts(docs, ["id"], words, spark.createDataFrame([("the",)], "word string"))
+    found = sorted(((r.id, r.word or "", r.m) for r in counted.collect()))
+    assert found == [(1, "", 1), (1, "a", 1), (1, "b", 2), (2, "", 1), (3, "", 1), (4, "", 1), (5, "", 1), (5, "c", 1)]
+    assert "Aggregate" not in counted._jdf.queryExecution().optimizedPlan().toString()
