@@ -6,12 +6,14 @@ order, neighbours that share a long enough prefix are candidates. Candidates for
 and inside a neighbourhood sets are compared in full.
 
 Few neighbourhoods are large. There, texts next to each other in some orders are compared first, which
-joins near copies to one group at a cost that grows with their number. Every text outside of the
-largest group is then compared with all others of its neighbourhood, spread over tasks.
+joins near copies to one group at a cost that grows with their number. The signature of every text
+outside of the largest group is then compared with all others of its neighbourhood, spread over tasks,
+and texts are read only where two signatures agree as often as those of similar sets do.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +30,8 @@ from tally.llm.text_hashing import distinct_shingles, minhashes, set_keys, split
 # Texts compared with each other at once. Larger neighbourhoods are first cut into blocks along so
 # many orders.
 BLOCK, CUT_ORDERS = 256, 3
+# Signatures compared with each other at once, in blocks of texts.
+SIGNED_BLOCKS = 8
 
 
 def signatures(texts: DataFrame, k: int, orders: int, depth: int, lower: bool) -> DataFrame:
@@ -166,14 +170,36 @@ def links_across(doc: np.ndarray, h: np.ndarray, n: int, others: int, percent: i
     return a, b + others
 
 
+def least_agreement(values: int, percent: int, missed: float = 1e-6) -> int:
+    """How many of ``values`` MinHash values two sets share at least if they have ``percent`` percent of
+    their union in common; with probability ``missed`` at most it is fewer."""
+    p, below = percent / 100, 0.0
+    for n in range(values):
+        below += math.comb(values, n) * p**n * (1 - p) ** (values - n)
+        if below > missed:
+            return n
+    return values
+
+
+def agreeing(a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
+    """(len(a), len(b)): whether two signatures have ``least`` or more values in common."""
+    common = np.zeros((len(a), len(b)), np.uint16)
+    for x, y in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T), strict=True):
+        common += x[:, None] == y[None, :]
+    return common >= least
+
+
 def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame], orders: int, depth: int, shared: int, k: int, lower: bool, percent: int) -> DataFrame:
     """Links (a, b) that join exactly the nodes connected by pairs of similar sets.
 
     ``signed`` has one row per node, with its signature; ``with_text`` adds the column ``text`` to
-    the candidates, rows with a column ``node``. All pairs of a neighbourhood are compared or known to
-    be joined already. Only where many texts stay apart although they are neighbours, as pages with a
-    common template may, does the cost grow with the square of their number.
+    the candidates, rows with a column ``node``. All pairs of a neighbourhood are compared, at least by
+    their signatures, or known to be joined already. Where many texts stay apart although they are
+    neighbours, as pages with a common template may, only the work on signatures grows with the square
+    of their number.
     """
+    least = least_agreement(orders * depth, percent)
+    kept = ["component", "share", "rest_share", "node", "joined", "is_rest"]
 
     def sets(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         found = [distinct_shingles(split_words(raw, lower), k) + (first,) for first, raw in text_batches(pdf["text"])]
@@ -194,6 +220,25 @@ def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame],
                 b.append(node[lo + label[tail]])
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": [], "b": []})
 
+    def likely(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Of a share of the texts outside of the largest group and a share of all texts, those that may
+        have a link to another group, in blocks of texts to compare."""
+        pdf = pdf.sort_values(["joined", "node"], ignore_index=True)
+        rest, every = (pdf[pdf["is_rest"] == r].reset_index(drop=True) for r in (True, False))
+        if not len(rest) or not len(every):
+            return pdf[kept][:0].assign(block=0)
+        values = [np.frombuffer(b"".join(side["signature"]), ">u2").reshape(len(side), -1).astype(np.uint16) for side in (rest, every)]
+        group = np.unique(np.concatenate((rest["joined"], every["joined"])), return_inverse=True)[1]
+        i, j = np.nonzero(agreeing(*values, least))
+        apart = group[i] != group[len(rest) + j]
+        i, j = i[apart], j[apart]
+        block = i // BLOCK * SIGNED_BLOCKS * 8 + j // BLOCK
+        found = []
+        for side, at in ((rest, i), (every, j)):
+            b, at = np.unique(np.stack((block, at)), axis=1)
+            found.append(side[kept].iloc[at].assign(block=b))
+        return pd.concat(found)
+
     def compare_rest(pdf: pd.DataFrame) -> pd.DataFrame:
         """Links between a share of the texts outside of the largest group and a share of all texts, one
         for each text and group."""
@@ -221,19 +266,24 @@ def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame],
     links = stored(links, "near_links")
 
     joined = components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
-    grouped = large.select("component", "node", "n").join(joined.withColumnRenamed("component", "joined"), "node", "left")
+    grouped = large.select("component", "node", "n", "signature").join(joined.withColumnRenamed("component", "joined"), "node", "left")
     grouped = stored(grouped.withColumn("joined", F.coalesce("joined", "node")), "joined_neighbourhoods")
     largest = grouped.groupBy("component", "joined").agg(F.count("*").alias("size")).groupBy("component").agg(
         F.max_by("joined", F.struct("size", "joined")).alias("largest"), (F.sum("size") - F.max("size")).alias("n_rest")
     )
+    width = BLOCK * SIGNED_BLOCKS
     every = grouped.join(largest.where("n_rest > 0"), "component").withColumns({
-        "shares": F.ceil(F.col("n") / BLOCK), "rest_shares": F.ceil(F.col("n_rest") / BLOCK), "spread": F.abs(F.xxhash64("node") % 2**40),
+        "shares": F.ceil(F.col("n") / width), "rest_shares": F.ceil(F.col("n_rest") / width), "spread": F.abs(F.xxhash64("node") % 2**40),
     })
     rest = every.where("joined <> largest").withColumns({"rest_share": F.expr("spread % rest_shares"), "share": F.expr("explode(sequence(0, shares - 1))")})
     every = every.withColumns({"share": F.expr("spread % shares"), "rest_share": F.expr("explode(sequence(0, rest_shares - 1))")})
-    columns = ["component", "share", "rest_share", "node", "joined"]
+    columns = ["component", "share", "rest_share", "node", "joined", "signature"]
     meeting = rest.select(*columns, F.lit(True).alias("is_rest")).union(every.select(*columns, F.lit(False)))
-    more = with_text(meeting).select(*columns, "is_rest", "text").groupBy("component", "share", "rest_share").applyInPandas(compare_rest, "a binary, b binary")
+    meeting = meeting.groupBy("component", "share", "rest_share").applyInPandas(
+        likely, "component binary, share long, rest_share long, node binary, joined binary, is_rest boolean, block long"
+    )
+    meeting = stored(meeting, "likely_links")
+    more = with_text(meeting).select(*meeting.columns, "text").groupBy("component", "share", "rest_share", "block").applyInPandas(compare_rest, "a binary, b binary")
     links = links.union(stored(more, "rest_links"))
-    discard(near, large, grouped)
+    discard(near, large, grouped, meeting)
     return links

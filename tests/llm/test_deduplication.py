@@ -74,6 +74,24 @@ def test_pairs_among_many_texts_of_one_template(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(300)}
 
 
+def test_texts_of_one_template_are_told_apart_by_signatures(spark, monkeypatch):
+    """Made-up pages that share 30% of their shingles: neighbours, but not similar. Each text is read a few
+    times at most, however many there are."""
+    monkeypatch.setattr(similar_sets, "BLOCK", 16)
+    template = " ".join(f"t{i}" for i in range(60))
+    texts = [(i, " ".join([template, *(f"p{i}z{j}" for j in range(66))])) for i in range(400)]
+    signed = similar_sets.signatures(spark.createDataFrame(texts, "row long, text string"), 4, 16, 6, True).cache()
+    read = []
+
+    def with_text(candidates):
+        read.append(candidates.count())
+        return candidates.join(signed.select("node", "row"), "node").join(spark.createDataFrame(texts, "row long, text string"), "row")
+
+    links = similar_sets.exact_links(signed.select("node", "signature"), with_text, 16, 6, 3, 4, True, 80)
+    assert links.count() == 0
+    assert 400 <= sum(read) <= 4 * 400
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(f"{i:03}".encode(), f"{i + 1:03}".encode()) for i in range(60)] + [(b"x", b"x"), (b"y", b"z")], "a binary, b binary")
     found = {bytes(r.node): bytes(r.component) for r in components(links).collect()}
