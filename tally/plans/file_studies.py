@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.storage import stored
 from tally.operators.topk import nest_ranked, top_k
 from tally.plans import place_reviews, product_reviews, review_words
 from tally.session import materialize, run_folder
@@ -42,10 +43,12 @@ def word_distribution_study(spark: SparkSession, reviews_path: str, places_path:
     five-star reviews per year and sector.
     """
     out = out or run_folder(spark, "word_distribution")
-    reviews = materialize(place_reviews.complete(read_quoted_csv(spark, reviews_path, REVIEW_FIELDS, "^")))
+    reviews = stored(place_reviews.complete(read_quoted_csv(spark, reviews_path, REVIEW_FIELDS, "^")), "complete_reviews")
     places = materialize(read_quoted_csv(spark, places_path, PLACE_FIELDS, "^"))
-    ranked = lambda keys, stars=(): review_words.rank(review_words.grouped_word_counts(reviews, places, stop_words, keys, stars), [*keys, *stars], k)
-    words = materialize(ranked(["sector"], ["stars"]))
+    # Texts are split into words once; every ranking sums the same counts.
+    per_place = stored(review_words.counts_per_place(reviews, stop_words, ["stars"]), "place_word_counts")
+    ranked = lambda keys: review_words.rank(review_words.sum_over_places(per_place, places, keys), keys, k)
+    words = materialize(ranked(["sector", "stars"]))
     write_json_lines(nest_ranked(words, ["sector", "stars"], ["word", "n"]), f"{out}/words")
     for key in ("city", "sector"):
         ranked([key]).write.parquet(f"{out}/words_by_{key}")

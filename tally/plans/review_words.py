@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.text import strip_punctuation, words
+from tally.llm.storage import stored
 from tally.operators import bayes
 from tally.operators.counting import drop_stop_words, explode_words, word_counts
 from tally.operators.sketches import approx_distinct
@@ -22,7 +23,7 @@ from tally.operators.joined_text_tokens import joined_text_token_counts
 from tally.operators.scores import two_sided_scores
 from tally.operators.topk import nest_ranked, top_k
 from tally.plans.place_reviews import complete, date_year, load_master
-from tally.session import materialize, run_folder
+from tally.session import run_folder
 from tally.sources.sinks import write_json_lines
 from tally.sources.tables import PLACE_REVIEWS, PLACES, STOP_WORDS, read_table
 
@@ -48,10 +49,18 @@ def grouped_word_counts(
     place and word instead of every review text, with a place holding a large share of the reviews
     combined map-side. Each place row a review pairs with adds the review's counts once.
     """
-    attributes = places.select(F.col("business_id").alias("_place"), *place_keys)
-    keys = [*place_keys, *review_keys]
+    return sum_over_places(counts_per_place(reviews, stop_words, review_keys), places, [*place_keys, *review_keys])
+
+
+def counts_per_place(reviews: DataFrame, stop_words: DataFrame, review_keys: Sequence[str] = ()) -> DataFrame:
+    """business_id, *review_keys, word, n over complete reviews."""
     rows = _with_review_keys(complete(reviews), review_keys)
-    per_place = word_counts(rows, ["business_id", *review_keys], review_words(), stop_words)
+    return word_counts(rows, ["business_id", *review_keys], review_words(), stop_words)
+
+
+def sum_over_places(per_place: DataFrame, places: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """*keys, word, n: ``counts_per_place`` summed by any of its own keys and columns of ``places``."""
+    attributes = places.select(F.col("business_id").alias("_place"), *[k for k in keys if k not in per_place.columns])
     joined = per_place.join(attributes, per_place["business_id"] == attributes["_place"])
     return joined.groupBy(*keys, "word").agg(F.sum("n").alias("n"))
 
@@ -214,7 +223,7 @@ def predict_review_stars(spark: SparkSession, folder: str) -> DataFrame:
     """
     keys = ["_doc", "review_id", "stars"]
     reviews = _training_reviews(spark, folder).withColumn("_doc", F.monotonically_increasing_id())
-    per_doc = materialize(bayes.doc_word_counts(reviews, keys, review_words(), read_table(spark, folder, STOP_WORDS)))
+    per_doc = stored(bayes.doc_word_counts(reviews, keys, review_words(), read_table(spark, folder, STOP_WORDS)), "review_word_counts")
     counts = per_doc.where("word is not null").groupBy("stars", "word").agg(F.sum("m").alias("n"))
     model = bayes.fit_counts(counts, bayes.label_counts(per_doc.where("word is null"), "stars"), "stars")
     predicted = bayes.predict_counts(per_doc.select("_doc", "word", "m"), ["_doc"], model)
