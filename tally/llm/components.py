@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.storage import discard, stored
+from tally.llm.storage import by_shuffle, discard, stored
 
 # Links that a task merges at once before the first round.
 MERGED = 1 << 18
@@ -74,13 +74,13 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("head", "node"))
         nearest = both.groupBy("node").agg(F.min("head").alias("least"))
         large = (
-            both.join(nearest, "node")
+            both.join(by_shuffle(nearest), "node")
             .where("head > node")
             .select(F.col("head").alias("node"), F.least("node", "least").alias("head"))
             .distinct()
         )
         nearest = large.groupBy("node").agg(F.min("head").alias("least"))
-        small = large.join(nearest, "node").where("head > least").select(F.col("head").alias("node"), F.col("least").alias("head"))
+        small = large.join(by_shuffle(nearest), "node").where("head > least").select(F.col("head").alias("node"), F.col("least").alias("head"))
         before, edges = edges, stored(small.union(nearest).distinct(), "links")
         discard(before)
     return edges.select("node", F.col("head").alias("component")).union(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.components import components
 from tally.llm.similar_sets import exact_links, signatures
-from tally.llm.storage import discard, stored
+from tally.llm.storage import by_shuffle, discard, stored
 
 # Two documents that share 80% of their shingles agree in the first 3 values of an order with
 # probability 0.51, so 16 orders miss them once in 100,000 pairs.
@@ -32,12 +32,12 @@ def _grouped(texts: DataFrame, k: int, percent: int) -> DataFrame:
         lambda candidates: candidates.join(nodes.drop("signature"), "node").join(texts.select("row", "text"), "row"),
         ORDERS, DEPTH, SHARED, k, True, percent,
     )
-    joined = signed.join(components(links), "node", "left").withColumn(
+    joined = signed.join(by_shuffle(components(links)), "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.encode(F.concat(F.lit("row "), "row"), "utf-8"))
     ).select("row", "id", "n_shingles", "component")
     joined = stored(joined, "grouped_documents")
     first = joined.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
-    groups = joined.join(first, "component").select(
+    groups = joined.join(by_shuffle(first), "component").select(
         "row", "id", "n_shingles", F.col("least.id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("first")
     )
     groups = stored(groups, "document_groups")
@@ -74,6 +74,6 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     repeated rows only one. All columns are kept."""
     rows = stored(_numbered(docs, id_column, text_column), "numbered_documents")
     groups = _grouped(rows.select("row", "id", "text"), k, percent)
-    kept = stored(rows.join(groups.where("first").select("row"), "row", "left_semi").select("others", "text"), "distinct_documents")
+    kept = stored(rows.join(by_shuffle(groups.where("first").select("row")), "row", "left_semi").select("others", "text"), "distinct_documents")
     discard(rows, groups)
     return kept.select(*[F.col("text").alias(c) if c == text_column else F.col("others")[c].alias(c) for c in docs.columns])

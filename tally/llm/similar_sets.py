@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.components import components, merged_labels, merged_links
-from tally.llm.storage import discard, stored
+from tally.llm.storage import by_shuffle, discard, stored
 from tally.llm.text_columns import with_text_columns
 from tally.llm.text_hashing import distinct_shingles, minhashes, set_keys, split_words, text_batches
 
@@ -250,7 +250,7 @@ def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame],
         links = pd.DataFrame({"a": pdf["node"].to_numpy()[i], "b": pdf["joined"].to_numpy()[j]})
         return links.drop_duplicates()
 
-    near = components(neighbour_links(signed, orders, depth, shared)).join(signed, "node")
+    near = by_shuffle(components(neighbour_links(signed, orders, depth, shared))).join(signed, "node")
     near = stored(near.select("node", "component", "signature"), "neighbourhoods")
     sizes = near.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
     total = sizes.where(F.col("n") <= BLOCK).agg(F.sum("n")).first()[0] or 0
@@ -266,7 +266,7 @@ def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame],
     links = stored(links, "near_links")
 
     joined = components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
-    grouped = large.select("component", "node", "n", "signature").join(joined.withColumnRenamed("component", "joined"), "node", "left")
+    grouped = large.select("component", "node", "n", "signature").join(by_shuffle(joined.withColumnRenamed("component", "joined")), "node", "left")
     grouped = stored(grouped.withColumn("joined", F.coalesce("joined", "node")), "joined_neighbourhoods")
     largest = grouped.groupBy("component", "joined").agg(F.count("*").alias("size")).groupBy("component").agg(
         F.max_by("joined", F.struct("size", "joined")).alias("largest"), (F.sum("size") - F.max("size")).alias("n_rest")
@@ -283,7 +283,7 @@ def exact_links(signed: DataFrame, with_text: Callable[[DataFrame], DataFrame],
         likely, "component binary, share long, rest_share long, node binary, joined binary, is_rest boolean, block long"
     )
     meeting = stored(meeting, "likely_links")
-    more = with_text(meeting).select(*meeting.columns, "text").groupBy("component", "share", "rest_share", "block").applyInPandas(compare_rest, "a binary, b binary")
+    more = with_text(by_shuffle(meeting)).select(*meeting.columns, "text").groupBy("component", "share", "rest_share", "block").applyInPandas(compare_rest, "a binary, b binary")
     links = links.union(stored(more, "rest_links"))
     discard(near, large, grouped, meeting)
     return links

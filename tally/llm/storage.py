@@ -40,6 +40,15 @@ def stored_by(df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
     return table
 
 
+def by_shuffle(df: DataFrame) -> DataFrame:
+    """``df`` to be joined by a shuffle, for tables with a row per document or link.
+
+    Stored rows take several times the size of their files in memory. Going by the files, Spark
+    would gather such a table on the driver to broadcast it.
+    """
+    return df.hint("merge")
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables made by ``stored`` or ``stored_by``, when all that was derived from them is written."""
     for table in tables:

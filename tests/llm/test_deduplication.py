@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tally.llm import similar_sets, suffix_dedup
+from tally.llm import near_dedup, similar_sets, suffix_dedup
 from tally.llm.components import components
 from tally.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tally.llm.similar_sets import links_in_block
@@ -232,3 +232,17 @@ def test_empty_tables(spark):
     assert near_duplicates(none).count() == 0
     assert drop_repeated_paragraphs(none).count() == 0
     assert suffix_dedup.remove_repeated_bytes(none).count() == 0
+
+
+def test_tables_of_documents_are_not_broadcast(spark, monkeypatch):
+    """Their files are small, but all their rows would pass through the driver."""
+    plans, store = {}, near_dedup.stored
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(near_dedup, "stored", watched)
+    drop_near_duplicates(spark.createDataFrame(made_up_texts(4), SCHEMA))
+    for name in ("grouped_documents", "document_groups", "distinct_documents"):
+        assert "Join" in plans[name] and "Broadcast" not in plans[name]
