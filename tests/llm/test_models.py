@@ -65,6 +65,26 @@ def test_quality_models_on_held_out_texts(spark):
     assert quality_ranking.score_quality(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_quality_scores_learn_from_every_label(spark, monkeypatch):
+    """Made-up short texts; more labels than one process would learn from."""
+    learned, learn = [], quality_ranking.learn_strengths
+    monkeypatch.setattr(quality_ranking, "learn_strengths", lambda known, *rest: learned.append(known.count()) or learn(known, *rest))
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', id, if(id % 4 = 0, ' %%', ' of words')) as text")
+    scores = quality_ranking.score_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 4 <> 0) as quality"))
+    assert learned == [30_000]
+    assert scores.where("predicted <> int(doc_id % 4 <> 0)").count() == 0
+
+
+def test_pair_loss_equals_that_of_single_pairs():
+    rng = np.random.default_rng(1)
+    good, bad, w = rng.normal(size=(5, 3)), rng.normal(size=(4, 3)), rng.normal(size=3)
+    alone = lambda x: np.column_stack((np.ones(len(x)), x))
+    value = lambda w: np.mean([np.log1p(np.exp(-(a - b) @ w)) for a in good for b in bad]) + 0.05 * w @ w
+    found, slope = quality_ranking.pair_loss(alone(good), alone(bad), w, 0.1)
+    assert np.isclose(found, value(w))
+    assert np.allclose(slope, [(value(w + d) - value(w - d)) / 2e-5 for d in np.eye(3) * 1e-5], atol=1e-6)
+
+
 def test_toxicity_chain(spark):
     docs, labels = labelled(spark)
     categories = {"toxic": F.col("toxic") == 1, "junk": (F.col("toxic") == 1) & (F.col("quality") == 0)}
