@@ -7,111 +7,54 @@ space is stripped from the joined text as a whole, i.e. from the group's first a
 
 Plan, for groups of any size:
 
-1. Rows are range-partitioned by (group, order) and sorted, so a large group spans many tasks in
-   order and no task holds more than its share.
-2. Each task walks its rows. Between its first and last *anchor* (a row with a space that is
-   neither the first nor the last row of the group in the task) every token is complete and is
-   counted in the task. The rows before the first anchor and after the last one form two small
-   edge zones that are shipped out unresolved.
-3. Edge zones are grouped by group (at most two per task) and stitched in task order with Spark's
-   array functions; the stitched text is split the same way and its tokens are added to the
-   counts.
+1. Rows are range-partitioned by (group, order), sorted and stored with their place, so a large group
+   spans many tasks in order and no task holds more than its share.
+2. Tokens between two spaces of a text are complete and are counted where they stand.
+3. What is left of each text are its outer tokens. Every text with a space ends one fused token and
+   starts the next, so the number of such texts up to a row says which fused token its parts belong
+   to. It is counted within each stored part, and the totals of earlier parts are added.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-
-from tally.session import materialize
 
 from tally.functions.text import WHITESPACE
-
-# The per-task scan below runs in Python workers. Shipping this module's functions by value lets
-# tasks run them without the package being installed where the workers start.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _schema(key_fields: Sequence[StructField]) -> StructType:
-    return StructType(
-        list(key_fields)
-        + [
-            StructField("_part", LongType()),
-            StructField("_kind", StringType()),
-            StructField("_items", ArrayType(StringType())),
-            StructField("word", StringType()),
-            StructField("n", LongType()),
-        ]
-    )
-
-
-def _resolve(key, texts: list[str], part: int, counts: Counter, out: list[dict]) -> None:
-    """Count the tokens that lie between the first and last anchor of one group run; record the
-    rows before the first anchor (plus its first token) and after the last anchor (plus its last
-    token) as edge zones."""
-    anchors = [i for i in range(1, len(texts) - 1) if " " in texts[i]]
-    if not anchors:
-        out.append({"_key": key, "_part": part, "_kind": "all", "_items": list(texts)})
-        return
-    first, last = anchors[0], anchors[-1]
-    middle = ",".join(texts[first : last + 1]).split(" ")
-    head, tail = middle[0], middle[-1]
-    for token in middle[1:-1]:
-        counts[(key, token)] += 1
-    out.append({"_key": key, "_part": part, "_kind": "left", "_items": texts[:first] + [head]})
-    out.append({"_key": key, "_part": part, "_kind": "right", "_items": [tail] + texts[last + 1 :]})
+from tally.llm.storage import stored
 
 
-def _stitched_tokens(zones: DataFrame, keys: list[str]) -> DataFrame:
-    """*keys, word, n: tokens formed by a group's edge zones, joined in task order.
-
-    Zones are ordered by task, a task's left zone (or its only zone) before its right zone. A right
-    zone starts after a run of tokens already counted in its task, so it opens a new segment. The
-    group's first zone starts with its first row and its last zone ends with its last row, which
-    is where the outer white space of the joined text is stripped. A group has at most two zones
-    per task, so the collected list is bounded by the number of tasks.
-    """
-    zone = F.struct(
-        F.col("_part"),
-        F.when(F.col("_kind") == "right", 1).otherwise(0).alias("_rank"),
-        F.col("_kind"),
-        F.col("_items"),
+def _in_order(df: DataFrame, keys: list[str], order: Sequence[str], text: str, partitions: int | None) -> DataFrame:
+    """(group, part, place, text): ``place`` follows the order of rows; a group's rows in one ``part``
+    are those of one task."""
+    sort_keys = [*[F.col(k).asc_nulls_first() for k in keys], *order]
+    rows = df.select(*keys, *order, F.col(text).alias("_text"))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges, which stay
+    # contiguous and in order.
+    ranged = rows.repartitionByRange(partitions, *sort_keys) if partitions else rows.repartitionByRange(*sort_keys)
+    placed = ranged.sortWithinPartitions(*sort_keys).select(
+        F.struct(*keys).alias("group"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"), F.col("_text").alias("text")
     )
-    grouped = zones.groupBy(*keys).agg(F.array_sort(F.collect_list(zone)).alias("_zones"))
+    return stored(placed, "texts_in_order")
 
-    def add_zone(segments, z):
-        opened = F.concat(segments, F.array(z["_items"]))
-        extended = F.concat(
-            F.slice(segments, 1, F.size(segments) - 1), F.array(F.concat(F.element_at(segments, -1), z["_items"]))
-        )
-        return F.when(z["_kind"] == "right", opened).otherwise(extended)
 
-    empty = F.array(F.array().cast("array<string>"))
-    segments = F.filter(F.aggregate("_zones", empty, add_zone), lambda seg: F.size(seg) > 0)
-    leading, trailing = rf"\A{WHITESPACE}+", rf"{WHITESPACE}+\z"
-
-    def strip_edges(seg, i):
-        def strip_item(item, j):
-            first = F.when((i == 0) & (j == 0), F.regexp_replace(item, leading, "")).otherwise(item)
-            last_segment = i == F.size(F.col("_segments")) - 1
-            return F.when(last_segment & (j == F.size(seg) - 1), F.regexp_replace(first, trailing, "")).otherwise(first)
-
-        return F.transform(seg, strip_item)
-
-    stripped = grouped.select(*keys, segments.alias("_segments")).select(
-        *keys, F.transform("_segments", strip_edges).alias("_segments")
-    )
-    tokens = F.flatten(F.transform("_segments", lambda seg: F.split(F.array_join(seg, ","), " ", -1)))
-    return stripped.select(*keys, F.explode(tokens).alias("word")).groupBy(*keys, "word").agg(
-        F.count(F.lit(1)).alias("n")
+def _fused_tokens(edges: DataFrame) -> DataFrame:
+    """(group, part, place, first, last) -> (group, word): tokens formed by outer tokens of texts;
+    ``last`` is NULL for a text without spaces, which is ``first`` as a whole."""
+    within = Window.partitionBy("group", "part").orderBy("place")
+    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = edges.groupBy("group", "part").agg(F.count("last").alias("n")).select(
+        "group", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
+    numbered = edges.withColumn("token", F.count("last").over(within)).join(before, ["group", "part"])
+    token = F.col("token") + F.col("before")
+    piece = lambda number, text: F.struct(number.alias("token"), F.col(text).alias("text"))
+    pieces = F.when(F.col("last").isNull(), F.array(piece(token, "first"))).otherwise(F.array(piece(token - 1, "first"), piece(token, "last")))
+    pieces = numbered.select("group", "place", F.explode(pieces).alias("piece")).select("group", "piece.token", F.struct("place", "piece.text").alias("piece"))
+    joined = pieces.groupBy("group", "token").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    return joined.select("group", F.array_join("pieces.text", ",").alias("word"))
 
 
 def joined_text_token_counts(
@@ -119,55 +62,12 @@ def joined_text_token_counts(
 ) -> DataFrame:
     """(rows with keys, order columns and text) -> *keys, word, n for each group's texts joined
     with ',' in ``order``, stripped of outer white space and split at every single space."""
-    keys = list(keys)
-    key_fields = [df.schema[k] for k in keys]
-    sort_keys = [*[F.col(k).asc_nulls_first() for k in keys], *order]
-    rows = df.select(*keys, *order, F.col(text).alias("_text"))
-    # Without an explicit count, adaptive execution may merge neighbouring ranges, which stay
-    # contiguous and in order.
-    ranged = rows.repartitionByRange(partitions, *sort_keys) if partitions else rows.repartitionByRange(*sort_keys)
-    ordered = (
-        ranged
-        .sortWithinPartitions(*sort_keys)
-        .select(*keys, "_text", F.spark_partition_id().cast("long").alias("_part"))
-    )
-    schema = _schema(key_fields)
-
-    # Stored, so that counts and edge zones come from the same partitions.
-    scanned = materialize(ordered.mapInPandas(lambda batches: _scan_partition_frames(keys, batches), schema))
-    local = scanned.filter(F.col("_kind") == "count").select(*keys, "word", "n")
-    zones = scanned.filter(F.col("_kind") != "count").select(*keys, "_part", "_kind", "_items")
-    stitched = _stitched_tokens(zones, keys)
-    return local.unionByName(stitched).groupBy(*keys, "word").agg(F.sum("n").cast("bigint").alias("n"))
-
-
-def _scan_partition_frames(keys: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk one task's sorted rows group run by group run."""
-    counts: Counter = Counter()
-    zones: list[dict] = []
-    current_key = None
-    texts: list[str] = []
-    part = None
-    for batch in batches:
-        key_columns = [batch[k].tolist() for k in keys]
-        for i, value in enumerate(batch["_text"].tolist()):
-            key = tuple(None if (isinstance(c[i], float) and pd.isna(c[i])) else c[i] for c in key_columns)
-            if part is None:
-                part = int(batch["_part"].iloc[i])
-            if key != current_key:
-                if current_key is not None:
-                    _resolve(current_key, texts, part, counts, zones)
-                current_key, texts = key, []
-            texts.append(value)
-    if current_key is not None:
-        _resolve(current_key, texts, part, counts, zones)
-    rows = [
-        {**dict(zip(keys, k)), "_part": None, "_kind": "count", "_items": None, "word": w, "n": n}
-        for (k, w), n in counts.items()
-    ]
-    rows += [
-        {**dict(zip(keys, z["_key"])), "_part": z["_part"], "_kind": z["_kind"], "_items": z["_items"], "word": None, "n": None}
-        for z in zones
-    ]
-    if rows:
-        yield pd.DataFrame(rows, columns=keys + ["_part", "_kind", "_items", "word", "n"])
+    rows = _in_order(df, list(keys), order, text, partitions)
+    ends = rows.groupBy("group").agg(F.min("place").alias("start"), F.max("place").alias("end"))
+    stripped = F.when(F.col("place") == F.col("start"), F.regexp_replace("text", rf"\A{WHITESPACE}+", "")).otherwise(F.col("text"))
+    stripped = F.when(F.col("place") == F.col("end"), F.regexp_replace(stripped, rf"{WHITESPACE}+\z", "")).otherwise(stripped)
+    split = rows.join(ends, "group").select("group", "part", "place", F.split(stripped, " ", -1).alias("tokens"))
+    inner = split.where("size(tokens) > 2").select("group", F.explode(F.expr("slice(tokens, 2, size(tokens) - 2)")).alias("word"))
+    edges = split.select("group", "part", "place", F.col("tokens")[0].alias("first"), F.expr("if(size(tokens) > 1, element_at(tokens, -1), null)").alias("last"))
+    counts = inner.union(_fused_tokens(edges)).groupBy("group", "word").agg(F.count("*").alias("n"))
+    return counts.select("group.*", "word", "n")

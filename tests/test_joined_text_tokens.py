@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tally.operators import joined_text_tokens
 from tally.operators.joined_text_tokens import joined_text_token_counts
 
 PY_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -47,3 +48,12 @@ def test_single_rows_and_fusion(spark):
     df = spark.createDataFrame(rows, "g string, o string, t string")
     got = Counter({(r.g, r.word): r.n for r in joined_text_token_counts(df, ["g"], ["o", "t"], "t", 2).collect()})
     assert got == Counter({("x", "good"): 1, ("x", "food,good"): 1, ("x", "tea"): 1, ("y", "solo"): 1, ("z", "a,,b"): 1, ("z", "c"): 1})
+
+
+def test_texts_stay_in_spark(spark, monkeypatch):
+    """A task's texts and counts would all be held in the memory of its Python worker."""
+    plans, store = [], joined_text_tokens.stored
+    monkeypatch.setattr(joined_text_tokens, "stored", lambda df, name: plans.append(df) or store(df, name))
+    df = spark.createDataFrame([("x", "1", "good food"), ("x", "2", "good tea")], "g string, o string, t string")
+    plans.append(joined_text_tokens.joined_text_token_counts(df, ["g"], ["o", "t"], "t"))
+    assert len(plans) == 2 and not any("InPandas" in p._jdf.queryExecution().executedPlan().toString() for p in plans)
